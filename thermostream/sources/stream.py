@@ -29,9 +29,14 @@ def message_stream(
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def table_stream(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A Parquet table's existing rows, then its appends, as a stream."""
-    return spark.readStream.schema(schema).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def latest_positions(messages: DataFrame) -> DataFrame:
