@@ -45,15 +45,14 @@ def parse_event_time(text: Column) -> Column:
     )
 
 
-def parse_reading(payload: Column) -> Column:
-    """The reading struct ``(timestamp, deviceId, temperature)`` of a payload.
+# Passing an explicit option keeps Catalyst from rewriting each field access
+# into a separate single-field parse of the same payload.
+_JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
-    Null for a null payload; all fields null when the payload is not a
-    JSON object.
-    """
-    wire = F.from_json(payload, _WIRE)
+
+def _reading_of(payload: Column, wire: Column) -> Column:
     return F.when(
-        wire.isNotNull(),
+        payload.isNotNull(),
         F.struct(
             parse_event_time(wire["timestamp"]).alias("timestamp"),
             wire["deviceId"].alias("deviceId"),
@@ -62,11 +61,28 @@ def parse_reading(payload: Column) -> Column:
     )
 
 
+def parse_reading(payload: Column) -> Column:
+    """The reading struct ``(timestamp, deviceId, temperature)`` of a payload.
+
+    Null for a null payload; all fields null when the payload is not a
+    JSON object.
+    """
+    return _reading_of(payload, F.from_json(payload, _WIRE, _JSON_OPTIONS))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``payload`` (body text) and ``json`` (parsed reading) to envelopes."""
-    return messages.withColumns({"payload": decode_body(F.col("body"))}).withColumns(
-        {"json": parse_reading(F.col("payload"))}
+    """Add ``payload`` (body text) and ``json`` (parsed reading) to envelopes.
+
+    The payload is parsed exactly once per message: the parse is the single
+    element of a generated column, so filters on the parsed fields (such as
+    validity) stay above it instead of being pushed down as a second parse.
+    """
+    payload = F.col("payload")
+    with_payload = messages.withColumn("payload", decode_body(F.col("body")))
+    parsed = with_payload.withColumn(
+        "_wire", F.explode(F.array(F.from_json(payload, _WIRE, _JSON_OPTIONS)))
     )
+    return parsed.withColumn("json", _reading_of(payload, F.col("_wire"))).drop("_wire")
 
 
 def valid_reading() -> Column:

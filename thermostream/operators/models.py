@@ -265,6 +265,13 @@ def device_profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> D
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    from thermostream.session import work_root
+
+    # Fitting scans its input many times; the profiles (one row per device)
+    # are written once to the shared checkpoint folder so that each pass
+    # reads them instead of re-deriving them from the messages.
+    work_root(profiles.sparkSession)
+    profiles = profiles.checkpoint(eager=True)
     usable = profiles.where(F.col("mean_temp").isNotNull())
     assembled = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw").transform(usable)
     scaled = (

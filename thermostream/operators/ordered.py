@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from thermostream.operators.stats import seconds_between
 
@@ -124,15 +123,6 @@ def rolling_mean(
     ).where("_own").drop("_own")
 
 
-_CARRY_SCHEMA = StructType(
-    [
-        StructField("deviceId", LongType()),
-        StructField("_bucket", LongType()),
-        StructField("_carry_in", DoubleType()),
-    ]
-)
-
-
 def ewma(
     bronze: DataFrame, alpha: float = 0.2, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
@@ -142,9 +132,13 @@ def ewma(
     recurrence is affine, so a bucket is summarised by the value it would
     produce from a zero start, ``L = sum(alpha * (1-alpha)^(m-j) * x_j)``, and
     its length ``m``: the value leaving it is ``L + (1-alpha)^m * s_in``.
-    Summaries are computed in Spark; the carry across a device's buckets
-    (one row per bucket) and the exact recurrence inside each bucket run in
-    pandas, one bucket per call.
+
+    1. Summaries per (device, bucket) are plain Spark aggregates.
+    2. The value entering each bucket is carried along a device's buckets
+       (one row per bucket) in a sorted pass.
+    3. Readings, hash-partitioned by (device, bucket) and sorted, run the
+       exact recurrence from that entering value in one sequential pass per
+       task partition, without a Python call per group.
     """
     keys, order = ["deviceId"], ["timestamp", "temperature"]
     decay = 1.0 - alpha
@@ -162,53 +156,71 @@ def ewma(
             F.count(F.lit(1)).alias("_m"),
             F.min(F.struct(*order)).alias("_first"),
         )
-        .select(
-            F.col("deviceId").cast("bigint").alias("deviceId"),
-            "_bucket",
-            "_local",
-            "_m",
-            F.col("_first.temperature").alias("_first_temperature"),
-        )
+        .select("deviceId", "_bucket", "_local", "_m", F.col("_first.temperature").alias("_first_temperature"))
     )
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bucket")
-        s = float(pdf["_first_temperature"].iloc[0])
-        carried = np.empty(len(pdf))
-        for i, (local, m) in enumerate(zip(pdf["_local"].to_numpy(), pdf["_m"].to_numpy())):
-            carried[i] = s
-            s = local + decay ** int(m) * s
-        return pd.DataFrame(
-            {"deviceId": pdf["deviceId"].to_numpy(), "_bucket": pdf["_bucket"].to_numpy(), "_carry_in": carried}
-        )
-
-    carries = summary.groupBy("deviceId").applyInPandas(carry, _CARRY_SCHEMA)
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["timestamp", "temperature"], kind="mergesort")
-        x = pdf["temperature"].to_numpy(dtype="float64")
-        out = np.empty(len(x))
-        s = float(pdf["_carry_in"].iloc[0])
-        start = 0
-        if pdf["_first_bucket"].iloc[0]:
-            s = out[0] = x[0]
-            start = 1
-        for i in range(start, len(x)):
-            s = alpha * x[i] + decay * s
-            out[i] = s
-        pdf = pdf.assign(smoothed=out)
-        return pdf[["deviceId", "timestamp", "temperature", "smoothed"]]
-
-    first_bucket = F.col("_bucket") == F.min("_bucket").over(Window.partitionBy("deviceId"))
-    carries = carries.withColumn("_first_bucket", first_bucket)
-    joined = b.withColumn("deviceId", F.col("deviceId").cast("bigint")).join(
-        carries, ["deviceId", "_bucket"]
+    def carry(batches):
+        device, s = None, 0.0
+        for pdf in batches:
+            devices = pdf["deviceId"].to_numpy()
+            local = pdf["_local"].to_numpy(dtype="float64")
+            lengths = pdf["_m"].to_numpy()
+            firsts = pdf["_first_temperature"].to_numpy(dtype="float64")
+            carried = np.empty(len(pdf))
+            first_bucket = np.zeros(len(pdf), dtype=bool)
+            for i in range(len(pdf)):
+                if devices[i] != device:
+                    device, s = devices[i], firsts[i]
+                    first_bucket[i] = True
+                carried[i] = s
+                s = local[i] + decay ** int(lengths[i]) * s
+            yield pd.DataFrame(
+                {
+                    "deviceId": devices,
+                    "_bucket": pdf["_bucket"].to_numpy(),
+                    "_carry_in": carried,
+                    "_first_bucket": first_bucket,
+                }
+            )
+
+    carries = (
+        summary.repartition("deviceId")
+        .sortWithinPartitions("deviceId", "_bucket")
+        .mapInPandas(carry, "deviceId int, _bucket bigint, _carry_in double, _first_bucket boolean")
     )
-    out_schema = "deviceId bigint, timestamp timestamp, temperature double, smoothed double"
+
+    def smooth(batches):
+        key, s = None, 0.0
+        for pdf in batches:
+            devices = pdf["deviceId"].to_numpy()
+            buckets = pdf["_bucket"].to_numpy()
+            x = pdf["temperature"].to_numpy(dtype="float64")
+            carry_in = pdf["_carry_in"].to_numpy(dtype="float64")
+            first = pdf["_first_bucket"].to_numpy()
+            out = np.empty(len(x))
+            for i in range(len(x)):
+                if (devices[i], buckets[i]) != key:
+                    key = (devices[i], buckets[i])
+                    if first[i]:
+                        s = out[i] = x[i]
+                        continue
+                    s = carry_in[i]
+                s = alpha * x[i] + decay * s
+                out[i] = s
+            yield pd.DataFrame(
+                {
+                    "deviceId": devices,
+                    "timestamp": pdf["timestamp"],
+                    "temperature": x,
+                    "smoothed": out,
+                }
+            )
+
     return (
-        joined.groupBy("deviceId", "_bucket")
-        .applyInPandas(smooth, out_schema)
-        .withColumn("deviceId", F.col("deviceId").cast("int"))
+        b.join(carries, ["deviceId", "_bucket"])
+        .repartition("deviceId", "_bucket")
+        .sortWithinPartitions("deviceId", "_bucket", *order)
+        .mapInPandas(smooth, "deviceId int, timestamp timestamp, temperature double, smoothed double")
     )
 
 

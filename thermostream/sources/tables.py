@@ -29,6 +29,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    Decoding messages is CPU-bound.  A large table has far more splits than
+    slots and is left as it is; a table stored in a few row groups would
+    otherwise be decoded by a few tasks while the other slots idle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
     """One table stored as ``<data_dir>/<name>.parquet``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -70,7 +83,7 @@ class Telemetry:
     @cached_property
     def decoded(self) -> DataFrame:
         """Every message with its ``payload`` text and parsed ``json`` struct."""
-        return decode_messages(self.messages)
+        return decode_messages(spread_thin_scan(self.messages))
 
     @cached_property
     def routed(self) -> DataFrame:

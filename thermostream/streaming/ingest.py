@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermostream.functions.messages import decode_messages, valid_reading
+from thermostream.functions.messages import decode_body, decode_messages, valid_reading
+from thermostream.schemas import ENVELOPE
 from thermostream.sources.files import committed
+from thermostream.sources.tables import spread_thin_scan
 
 # Bronze keeps the reading and, for audits, where the message sat in the hub.
 BRONZE_COLUMNS = ["timestamp", "deviceId", "temperature", "partition_id", "sequence_number", "enqueued_time"]
@@ -25,6 +27,7 @@ BRONZE_DDL = (
     "timestamp TIMESTAMP, deviceId INT, temperature DOUBLE, partition_id INT, "
     "sequence_number BIGINT, enqueued_time TIMESTAMP, batch_id BIGINT"
 )
+ENVELOPE_COLUMNS = ENVELOPE.fieldNames()
 QUARANTINE_DDL = (
     "sequence_number BIGINT, partition_id INT, enqueued_time TIMESTAMP, partition_key STRING, "
     "body BINARY, payload STRING, "
@@ -57,7 +60,13 @@ class BatchRouter:
         df.write.mode("overwrite").parquet(target)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # The cached batch holds the envelope and the parsed reading; the
+        # payload text is derived again only for the (few) rejected rows.
+        decoded = (
+            decode_messages(spread_thin_scan(batch))
+            .drop("payload")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
             bronze = decoded.where(valid_reading()).select(
                 "json.*", "partition_id", "sequence_number", "enqueued_time"
@@ -65,7 +74,10 @@ class BatchRouter:
             self._write(bronze, self.bronze_path, batch_id)
             if self.between_writes is not None:
                 self.between_writes(batch_id)
-            self._write(decoded.where(~valid_reading()), self.quarantine_path, batch_id)
+            rejects = decoded.where(~valid_reading()).select(
+                *ENVELOPE_COLUMNS, decode_body(F.col("body")).alias("payload"), "json"
+            )
+            self._write(rejects, self.quarantine_path, batch_id)
         finally:
             decoded.unpersist()
 
