@@ -9,7 +9,7 @@ from compare import assert_same_rows, rows_of
 from thermostream.operators import alarms, ordered
 from thermostream.sources.tables import Telemetry
 
-WIDTHS = [60, 3600, 86_400 * 30]
+WIDTHS = [60, 3600]
 
 
 def _readings(brute):

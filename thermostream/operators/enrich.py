@@ -25,10 +25,14 @@ SILVER_COLUMNS = [
 ]
 
 
-def _broadcast_small(df: DataFrame) -> DataFrame:
-    from thermostream.sources.tables import bounded_broadcast
+# Largest sensor registry shipped whole to every task (about 100 bytes a row).
+SENSOR_BROADCAST_MAX_ROWS = 1_000_000
 
-    return bounded_broadcast(df)
+
+def _broadcast_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    from thermostream.sources.tables import BROADCAST_MAX_ROWS, bounded_broadcast
+
+    return bounded_broadcast(df, max_rows or BROADCAST_MAX_ROWS)
 
 
 def build_sensors(devices: DataFrame, sensor_types: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def enrich(bronze: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataF
 
     The sensor registry is joined to the (small, fixed) site registry first,
     so the readings take part in a single join on ``deviceId``.  Works on a
-    streaming ``bronze`` as a stream-static join.
+    streaming ``bronze`` as a stream-static join.  The readings are never the
+    broadcast side.
     """
     sites = sensors.join(_broadcast_small(locations), "l_id", "inner")
     sites = sites.select(
@@ -97,5 +102,9 @@ def enrich(bronze: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataF
         "latitude",
         "longitude",
     )
+    # The registry side is broadcast only below a checked row count; a larger
+    # registry is joined by shuffling both sides on the device id, where
+    # adaptive execution splits the partitions of very hot devices.
+    sites = _broadcast_small(sites, SENSOR_BROADCAST_MAX_ROWS)
     joined = bronze.join(sites, bronze["deviceId"] == sites["_sensor_device"], "inner")
     return alert_flags(joined).select(*SILVER_COLUMNS)

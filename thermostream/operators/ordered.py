@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostream.operators.stats import seconds_between
+from thermostream.session import work_root
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -32,6 +33,31 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def _bucketed(df: DataFrame, keys: Sequence[str], ts: Column, bucket_seconds: int) -> DataFrame:
+    """Rows with ``_bucket``, shuffled once by (keys, bucket) and checkpointed.
+
+    Later steps read the rows twice (per-bucket summaries and the rows
+    themselves).  The checkpoint in the shared checkpoint folder stores only
+    the few columns needed, already partitioned by (keys, bucket), so the
+    input (decoding the messages, enriching them) is computed once, later
+    windows and joins on (keys, bucket) need no further shuffle, and a lost
+    executor never forces the input to be recomputed.
+    """
+    work_root(df.sparkSession)
+    bucketed = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    return bucketed.repartition(*keys, "_bucket").checkpoint(eager=True)
+
+
+def _per_bucket(table: DataFrame) -> DataFrame:
+    """Mark a per-bucket table as the build side of a shuffled hash join.
+
+    Joined back to the bucketed rows on (keys, bucket), it is hashed by those
+    keys like the rows already are, so the rows move no further and are never
+    the broadcast side.
+    """
+    return table.hint("shuffle_hash")
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -47,7 +73,7 @@ def with_previous(
     interchangeable.  Adds ``_bucket`` as well.
     """
     keys, order = list(keys), list(order)
-    b = df.withColumn("_bucket", time_bucket(F.col(bucket_on or order[0]), bucket_seconds))
+    b = _bucketed(df, keys, F.col(bucket_on or order[0]), bucket_seconds)
     row = F.struct(*[F.col(c) for c in order])
     last = b.groupBy(*keys, "_bucket").agg(F.max(row).alias("_last"))
     carry = last.select(
@@ -57,7 +83,7 @@ def with_previous(
     )
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
-        b.join(carry, [*keys, "_bucket"])
+        b.join(_per_bucket(carry), [*keys, "_bucket"])
         .withColumn("_prev", F.coalesce(F.lag(row).over(within), F.col("_carry")))
         .drop("_carry")
     )
@@ -97,9 +123,7 @@ def rolling_mean(
     next buckets for which it is among the ``n - 1`` latest earlier tail rows.
     """
     keys, order = ["deviceId"], ["timestamp", "temperature"]
-    b = _valid_readings(bronze).withColumn(
-        "_bucket", time_bucket(F.col("timestamp"), bucket_seconds)
-    )
+    b = _bucketed(_valid_readings(bronze), keys, F.col("timestamp"), bucket_seconds)
     newest_first = Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order])
     tails = b.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") < n)
     tails = tails.withColumn(
@@ -142,9 +166,7 @@ def ewma(
     """
     keys, order = ["deviceId"], ["timestamp", "temperature"]
     decay = 1.0 - alpha
-    b = _valid_readings(bronze).withColumn(
-        "_bucket", time_bucket(F.col("timestamp"), bucket_seconds)
-    )
+    b = _bucketed(_valid_readings(bronze), keys, F.col("timestamp"), bucket_seconds)
     from_end = F.row_number().over(
         Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order])
     ) - 1
@@ -217,7 +239,7 @@ def ewma(
             )
 
     return (
-        b.join(carries, ["deviceId", "_bucket"])
+        b.join(_per_bucket(carries), ["deviceId", "_bucket"])
         .repartition("deviceId", "_bucket")
         .sortWithinPartitions("deviceId", "_bucket", *order)
         .mapInPandas(smooth, "deviceId int, timestamp timestamp, temperature double, smoothed double")
@@ -275,7 +297,7 @@ def alarm_episodes(
         .agg(F.sum("_start").alias("_starts"))
         .select("deviceId", "_bucket", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
     )
-    numbered = flagged.join(offsets, ["deviceId", "_bucket"]).withColumn(
+    numbered = flagged.join(_per_bucket(offsets), ["deviceId", "_bucket"]).withColumn(
         "_episode", F.col("_offset") + F.col("_local")
     )
     return (
@@ -308,8 +330,8 @@ def late_arrivals(
     per-bucket maxima (one row per bucket of the arrival span).
     """
     arrival = ["enqueued_time", "partition_id", "sequence_number"]
-    r = readings.where(F.col("timestamp").isNotNull()).withColumn(
-        "_bucket", time_bucket(F.col("enqueued_time"), bucket_seconds)
+    r = _bucketed(
+        readings.where(F.col("timestamp").isNotNull()), [], F.col("enqueued_time"), bucket_seconds
     )
     before = (
         Window.partitionBy("_bucket")
@@ -323,7 +345,7 @@ def late_arrivals(
         .agg(F.max("timestamp").alias("_bucket_max"))
         .select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_carry_mark"))
     )
-    marked = local.join(marks, "_bucket").withColumn(
+    marked = local.join(_per_bucket(marks), "_bucket").withColumn(
         "high_water", F.greatest("_local_mark", "_carry_mark")
     )
     behind = seconds_between(F.col("high_water"), F.col("timestamp"))
