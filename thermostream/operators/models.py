@@ -94,13 +94,17 @@ def robust_type_limits(
     only the per-type moments (one row per type) come back to the driver to
     build the next round's test.
     """
+    from thermostream.operators.enrich import SENSOR_BROADCAST_MAX_ROWS
+    from thermostream.sources.tables import bounded_broadcast
+
     spark = bronze.sparkSession
+    registry = bounded_broadcast(
+        devices.select(F.col("deviceId").alias("_registered"), F.col("s_st_id").alias("st_id")),
+        SENSOR_BROADCAST_MAX_ROWS,
+    )
     typed = (
         _numeric_readings(bronze)
-        .join(
-            devices.select(F.col("deviceId").alias("_registered"), F.col("s_st_id").alias("st_id")),
-            F.col("deviceId") == F.col("_registered"),
-        )
+        .join(registry, F.col("deviceId") == F.col("_registered"))
         .select("st_id", "temperature")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

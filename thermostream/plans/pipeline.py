@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermostream.operators.quality import reconcile
 from thermostream.session import configure, new_work_dir
 from thermostream.sources import catalog
-from thermostream.sources.files import compact, file_inventory as inventory_of, sized_write as write_sized
+from thermostream.sources.files import compact, file_inventory as inventory_of, path_exists, sized_write as write_sized
 from thermostream.sources.stream import message_stream
 from thermostream.sources.tables import Telemetry
 from thermostream.streaming import ingest
@@ -90,10 +90,8 @@ def compact_bronze(spark: SparkSession, data_dir: str, files: int = 8) -> DataFr
 def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver, register it by name and return its rows."""
     run = enriched(spark, data_dir, "silver")
-    database = catalog.ensure_database(spark)
-    name = f"{database}.{TABLE_NAMES['silver']}_{run.work_dir.rsplit('-', 1)[-1]}"
-    catalog.register_external_table(spark, name, run.silver_path)
-    return spark.table(name)
+    names = register_pipeline_tables(spark, run)
+    return spark.table(names[2])
 
 
 def sized_write(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
@@ -108,22 +106,23 @@ def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     run = enriched(spark, data_dir, "register")
     names = register_pipeline_tables(spark, run)
     return catalog.table_row_counts(spark, names).select(
-        F.regexp_extract("table_name", r"(iot_[a-z]+)", 1).alias("table_name"), "row_count"
+        F.regexp_extract("table_name", r"(iot_[a-z]+)$", 1).alias("table_name"), "row_count"
     )
 
 
 def register_pipeline_tables(spark: SparkSession, run: PipelineRun, database: str | None = None) -> list[str]:
-    """Register a pipeline run's folders; return the qualified table names."""
+    """Register a pipeline run's folders as ``iot_bronze``, ``iot_quarantine``
+    and ``iot_silver``; return the qualified table names."""
     database = catalog.ensure_database(spark, database or catalog.DEFAULT_DATABASE)
-    suffix = run.work_dir.rsplit("-", 1)[-1]
-    bronze = f"{database}.{TABLE_NAMES['bronze']}_{suffix}"
-    quarantine = f"{database}.{TABLE_NAMES['quarantine']}_{suffix}"
-    silver = f"{database}.{TABLE_NAMES['silver']}_{suffix}"
+    bronze, quarantine, silver = (
+        f"{database}.{TABLE_NAMES[k]}" for k in ("bronze", "quarantine", "silver")
+    )
     catalog.register_external_table(spark, bronze, run.bronze_path, ingest.BRONZE_DDL, ["batch_id"])
     catalog.register_external_table(
         spark, quarantine, run.quarantine_path, ingest.QUARANTINE_DDL, ["batch_id"]
     )
-    catalog.register_external_table(spark, silver, run.silver_path)
+    if path_exists(spark, run.silver_path):
+        catalog.register_external_table(spark, silver, run.silver_path)
     return [bronze, quarantine, silver]
 
 
@@ -131,7 +130,7 @@ def bronze_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings per device from the bronze table, read by name."""
     run = ingested(spark, data_dir, "device_counts")
     database = catalog.ensure_database(spark)
-    name = f"{database}.{TABLE_NAMES['bronze']}_{run.work_dir.rsplit('-', 1)[-1]}"
+    name = f"{database}.{TABLE_NAMES['bronze']}"
     catalog.register_external_table(spark, name, run.bronze_path, ingest.BRONZE_DDL, ["batch_id"])
     return spark.sql(
         f"SELECT deviceId, count(*) AS n_readings FROM {name} GROUP BY deviceId ORDER BY deviceId ASC"

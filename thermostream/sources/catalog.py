@@ -46,16 +46,35 @@ def register_external_table(
 ) -> None:
     """Name an existing Parquet directory, then make it see every committed file.
 
-    Registering again changes nothing; dropping the table leaves its files.
+    Registering again changes nothing; a name registered over another
+    folder is pointed at the new one.  Dropping the table leaves its files.
     """
     columns = f"({schema_ddl})" if schema_ddl else ""
     partitioned = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
+    current = table_location(spark, name)
+    if current is not None and current.rstrip("/") != _qualified(spark, path):
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} {columns} USING PARQUET {partitioned} LOCATION '{path}'"
     )
     refresh_table(spark, name, bool(partition_columns))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    from thermostream.sources.files import hadoop_path
+
+    fs, p = hadoop_path(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of a table, or None when no such table exists."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def refresh_table(spark: SparkSession, name: str, partitioned: bool = False) -> None:
     """Pick up partitions and files added since the table was registered."""
     if partitioned:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 MESSAGE_ID = ["partition_id", "sequence_number"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_dedup(
@@ -20,9 +21,15 @@ def start_dedup(
     A copy may arrive long after the original, so the ids seen are kept in
     the query's state without a watermark; the RocksDB state store (set on
     the session before the query first starts) keeps that state on local
-    disk and in the checkpoint rather than in executor memory.  The
-    checkpoint makes a restart remember every id already written.
+    disk and in the checkpoint rather than in executor memory; the query
+    records the provider in its checkpoint, so the session setting is only
+    changed while the query starts.  The checkpoint makes a restart
+    remember every id already written.
     """
+    spark = messages.sparkSession
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
     writer = (
         messages.dropDuplicates(MESSAGE_ID)
         .writeStream.format("parquet")
@@ -33,4 +40,10 @@ def start_dedup(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
