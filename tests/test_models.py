@@ -113,3 +113,33 @@ def test_device_profile_clusters(spark, data_dir, brute):
     assert all(-1 <= r.cluster < 4 for r in rows)
     again = {r.deviceId: r.cluster for r in batch.device_profile_clusters(spark, data_dir).collect()}
     assert again == {r.deviceId: r.cluster for r in rows}
+
+
+def test_type_limit_backtest(spark, data_dir, brute):
+    types = {d["deviceId"]: d["s_st_id"] for d in brute.devices}
+    configured = {
+        t["st_id"]: (
+            t["mu"] - B.Z * t["sigma"] if t["sigma"] is not None else None,
+            t["mu"] + B.Z * t["sigma"] if t["sigma"] is not None else None,
+        )
+        for t in brute.types
+    }
+    fitted = {r[0]: (r[4], r[5]) for r in rows_of(batch.fit_type_distributions(spark, data_dir))}
+    robust = {r[0]: (r[5], r[6]) for r in rows_of(batch.robust_type_limits(spark, data_dir))}
+
+    def outside(t, limits):
+        lo, hi = limits if limits else (None, None)
+        above = hi is not None and (math.isnan(t) or t > hi)
+        below = lo is not None and not math.isnan(t) and t < lo
+        return above or below
+
+    rows = defaultdict(list)
+    for r in brute.bronze:
+        if r["dev"] in types and types[r["dev"]] in configured:
+            rows[types[r["dev"]]].append(r["temp"])
+    expected = [
+        (st, len(v), sum(outside(t, configured[st]) for t in v), sum(outside(t, fitted.get(st)) for t in v),
+         sum(outside(t, robust.get(st)) for t in v))
+        for st, v in rows.items()
+    ]
+    assert_same_rows(rows_of(batch.type_limit_backtest(spark, data_dir)), expected)

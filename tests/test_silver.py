@@ -216,3 +216,23 @@ def test_acceptance_limits(spark, data_dir, brute):
         expected.append((t["st_id"], t["mu"] - B.Z * t["sigma"] if ok else None, t["mu"] + B.Z * t["sigma"] if ok else None))
     assert_same_rows(rows_of(batch.acceptance_limits(spark, data_dir)), expected, rel=0)
     assert repr(15 - B.Z * 5) == "3.3682606297957953"
+
+
+def test_device_health_scorecard(spark, data_dir, brute):
+    sent = B.group([r for r in brute.routed if r["dev"] is not None], lambda r: r["dev"])
+    silver = B.group(brute.silver, lambda r: r["deviceId"])
+    expected = []
+    for d in brute.devices:
+        msgs = sent.get(d["deviceId"], [])
+        valid = [r for r in msgs if r["valid"]]
+        times = sorted({r["ts"] for r in valid if r["ts"] is not None})
+        gaps = [b - a for a, b in zip(times, times[1:]) if b - a > 1_800_000_000]
+        s = silver.get(d["deviceId"], [])
+        last = max((r["ts"] for r in valid if r["ts"] is not None), default=None)
+        expected.append((
+            d["deviceId"], d["s_st_id"], d["l_id"], len(msgs), len(valid), last,
+            (len(msgs) - len(valid)) / len(msgs) if msgs else None,
+            sum(r["alarm"] for r in s), sum(r["alarm"] for r in s) / len(s) if s else None,
+            len(gaps), sum(gaps) / 1e6,
+        ))
+    assert_same_rows(rows_of(batch.device_health_scorecard(spark, data_dir)), expected)

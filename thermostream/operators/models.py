@@ -291,3 +291,50 @@ def device_profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> D
         "messages",
         *PROFILE_FEATURES,
     )
+
+
+def type_limit_backtest(
+    bronze: DataFrame, devices: DataFrame, configured: DataFrame, fitted: DataFrame, robust: DataFrame
+) -> DataFrame:
+    """Alarms each sensor type would raise under configured, fitted and robust limits.
+
+    Every valid reading of a registered device with a known type is tested
+    against the three pairs of limits of its type (one row per type, broadcast
+    after a size check); a null limit raises nothing and NaN is above every
+    limit.
+    """
+    from thermostream.operators.enrich import SENSOR_BROADCAST_MAX_ROWS
+    from thermostream.sources.tables import bounded_broadcast
+
+    def pair(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            "st_id",
+            F.col("min_accept_temp").alias(f"{name}_min"),
+            F.col("max_accept_temp").alias(f"{name}_max"),
+        )
+
+    limits = (
+        pair(configured, "configured")
+        .join(pair(fitted, "fitted"), "st_id", "left")
+        .join(pair(robust, "robust"), "st_id", "left")
+    )
+    registry = bounded_broadcast(
+        devices.select(F.col("deviceId").alias("_registered"), F.col("s_st_id").alias("st_id")),
+        SENSOR_BROADCAST_MAX_ROWS,
+    )
+    typed = bronze.where(F.col("deviceId").isNotNull()).join(
+        registry, F.col("deviceId") == F.col("_registered")
+    )
+    t = F.col("temperature")
+
+    def alarms(name: str):
+        outside = F.coalesce(t > F.col(f"{name}_max"), F.lit(False)) | F.coalesce(
+            t < F.col(f"{name}_min"), F.lit(False)
+        )
+        return F.count_if(outside).alias(f"{name}_alarms")
+
+    return (
+        typed.join(bounded_broadcast(limits), "st_id")
+        .groupBy("st_id")
+        .agg(F.count(F.lit(1)).alias("readings"), alarms("configured"), alarms("fitted"), alarms("robust"))
+    )

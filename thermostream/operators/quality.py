@@ -193,3 +193,49 @@ def bronze_null_fields(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("deviceId").isNull()).alias("null_device"),
         F.count_if(F.isnan("temperature")).alias("nan_temperature"),
     )
+
+
+def device_health_scorecard(
+    devices: DataFrame, routed: DataFrame, silver: DataFrame, outages: DataFrame
+) -> DataFrame:
+    """One row per registered device: volume, freshness, faults, alarms and silences.
+
+    Each input is reduced to one row per device before the joins, so only
+    device-sized tables are joined.  Devices with no messages get zero
+    counts and null rates.
+    """
+    sent = routed.where(F.col("deviceId").isNotNull()).groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("valid")).alias("readings"),
+        F.max(F.when(F.col("valid"), F.col("timestamp"))).alias("last_reading"),
+        (F.count_if(~F.col("valid")) / F.count(F.lit(1))).alias("fault_rate"),
+    )
+    from thermostream.operators.enrich import is_alarm
+
+    alarmed = silver.groupBy("deviceId").agg(
+        F.count_if(is_alarm()).alias("alarms"),
+        (F.count_if(is_alarm()) / F.count(F.lit(1))).alias("alert_ratio"),
+    )
+    silences = outages.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("outages"), F.sum("gap_seconds").alias("outage_seconds")
+    )
+    per_device = (
+        sent.join(alarmed, "deviceId", "left")
+        .join(silences, "deviceId", "left")
+        .withColumnRenamed("deviceId", "_sender")
+    )
+    joined = devices.join(per_device, devices["deviceId"] == per_device["_sender"], "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "deviceId",
+        "s_st_id",
+        "l_id",
+        F.coalesce("messages", zero).alias("messages"),
+        F.coalesce("readings", zero).alias("readings"),
+        "last_reading",
+        "fault_rate",
+        F.coalesce("alarms", zero).alias("alarms"),
+        "alert_ratio",
+        F.coalesce("outages", zero).alias("outages"),
+        F.coalesce("outage_seconds", F.lit(0.0)).alias("outage_seconds"),
+    )

@@ -267,3 +267,23 @@ def site_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_site_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature trend per site per hour."""
     return stats.hourly_site_temperature(Telemetry(spark, data_dir).silver)
+
+
+def device_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered device: messages, readings, last reading, faults, alarms, silences."""
+    t = Telemetry(spark, data_dir)
+    return quality.device_health_scorecard(
+        t.devices, t.routed, t.silver, ordered.device_outages(t.bronze)
+    )
+
+
+def type_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms per sensor type under configured, fitted and robust limits."""
+    t = Telemetry(spark, data_dir)
+    return models.type_limit_backtest(
+        t.bronze,
+        t.devices,
+        limits_of_types(t.sensor_types),
+        models.fit_type_distributions(t.bronze, t.devices),
+        models.robust_type_limits(t.bronze, t.devices),
+    )

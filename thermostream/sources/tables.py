@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,11 @@ from thermostream.functions.messages import decode_messages, valid_reading
 from thermostream.operators.enrich import build_sensors, enrich
 from thermostream.session import configure
 
+BRONZE_SCHEMA = (
+    "partition_id INT, sequence_number BIGINT, enqueued_time TIMESTAMP, "
+    "timestamp TIMESTAMP, deviceId INT, temperature DOUBLE"
+)
+
 # Largest registry that is shipped whole to every task instead of shuffled.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -48,6 +55,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the data files below ``path``: names, sizes and modification times."""
+    from thermostream.sources.files import hadoop_path
+
+    fs, root = hadoop_path(spark, path)
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:20]
+
+
+def stored_bronze(telemetry: "Telemetry") -> DataFrame:
+    """The valid readings of the current message files, stored once and reused.
+
+    The table is written below the shared work root under a digest of the
+    message files, so every report over the same input reads the stored
+    readings (a few columns, no message bodies) instead of decoding the
+    messages again, and a changed input gets a new table.  A folder counts
+    only once its write committed.
+    """
+    from thermostream.session import work_root
+    from thermostream.sources.files import committed, hadoop_path
+
+    spark = telemetry.spark
+    messages_path = f"{telemetry.data_dir}/messages.parquet"
+    prefix = f"bronze-{input_fingerprint(spark, messages_path)}"
+    root = f"{work_root(spark)}/stored"
+    fs, root_path = hadoop_path(spark, root)
+    if fs.exists(root_path):
+        for status in fs.listStatus(root_path):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and committed(spark, status.getPath().toString()):
+                return spark.read.schema(BRONZE_SCHEMA).parquet(status.getPath().toString())
+    target = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
+    telemetry.decode_bronze().write.parquet(target)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(target)
+
+
 class Telemetry:
     """Lazily built frames over one folder of telemetry tables.
 
@@ -57,9 +104,10 @@ class Telemetry:
     streaming stages use.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, store_bronze: bool = True):
         self.spark = configure(spark)
         self.data_dir = data_dir.rstrip("/")
+        self.store_bronze = store_bronze
 
     def table(self, name: str, schema=None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, schema)
@@ -104,11 +152,21 @@ class Telemetry:
     @cached_property
     def bronze(self) -> DataFrame:
         """Valid readings: ``timestamp, deviceId, temperature``."""
-        return self.decoded.where(valid_reading()).select("json.*")
+        return self.bronze_envelope.select("timestamp", "deviceId", "temperature")
 
     @cached_property
     def bronze_envelope(self) -> DataFrame:
-        """Valid readings with the envelope fields that locate them in the hub."""
+        """Valid readings with the envelope fields that locate them in the hub.
+
+        Read from the stored bronze table of the current message files (see
+        ``stored_bronze``), so reports do not decode the messages again.
+        """
+        if not self.store_bronze:
+            return self.decode_bronze()
+        return stored_bronze(self)
+
+    def decode_bronze(self) -> DataFrame:
+        """Valid readings decoded from the messages now."""
         return self.decoded.where(valid_reading()).select(
             "partition_id", "sequence_number", "enqueued_time", "json.*"
         )
