@@ -115,3 +115,15 @@ def test_late_arrivals(spark, data_dir, brute, width):
         i = j
     df = ordered.late_arrivals(Telemetry(spark, data_dir).bronze_envelope, bucket_seconds=width)
     assert_same_rows(rows_of(df), expected)
+
+
+@pytest.mark.parametrize("size", [7, 1000])
+def test_sequence_gaps_small_ranges(spark, data_dir, brute, size):
+    expected = []
+    for p, rows in B.group(brute.messages, lambda r: r["partition_id"]).items():
+        seqs = sorted({r["sequence_number"] for r in rows})
+        for a, b in zip(seqs, seqs[1:]):
+            if b > a + 1:
+                expected.append((p, a, b, b - a - 1))
+    df = ordered.sequence_gaps(Telemetry(spark, data_dir).messages, bucket_size=size)
+    assert_same_rows(rows_of(df), expected)

@@ -108,7 +108,9 @@ def rank_devices_per_site(silver: DataFrame) -> DataFrame:
     The rank is computed over the distinct alarm counts of a site, not over
     its devices, so a site holding a large share of the fleet does not pull
     all its devices into one task: the dense rank of a count is one plus the
-    number of distinct larger counts at the site.
+    number of distinct larger counts at the site.  Distinct counts at a site
+    sum to at most its total alarms ``A``, so there are at most about
+    ``sqrt(2 * A) + 1`` of them, whatever the number of devices.
     """
     per_device = silver.groupBy("l_id", "deviceId").agg(F.count_if(is_alarm()).alias("alarms"))
     levels = per_device.select("l_id", "alarms").distinct()

@@ -33,6 +33,11 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def _bucketed_by(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    work_root(df.sparkSession)
+    return df.withColumn("_bucket", bucket).repartition(*keys, "_bucket").checkpoint(eager=True)
+
+
 def _bucketed(df: DataFrame, keys: Sequence[str], ts: Column, bucket_seconds: int) -> DataFrame:
     """Rows with ``_bucket``, shuffled once by (keys, bucket) and checkpointed.
 
@@ -43,9 +48,7 @@ def _bucketed(df: DataFrame, keys: Sequence[str], ts: Column, bucket_seconds: in
     windows and joins on (keys, bucket) need no further shuffle, and a lost
     executor never forces the input to be recomputed.
     """
-    work_root(df.sparkSession)
-    bucketed = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
-    return bucketed.repartition(*keys, "_bucket").checkpoint(eager=True)
+    return _bucketed_by(df, keys, time_bucket(ts, bucket_seconds))
 
 
 def _per_bucket(table: DataFrame) -> DataFrame:
@@ -64,16 +67,21 @@ def with_previous(
     order: Sequence[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     bucket_on: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``_prev``: the ``order`` columns of the preceding row of the same key.
 
     Rows are ordered by ``order`` (its first column is the event time, also
     used for bucketing unless ``bucket_on`` names another column).  ``_prev``
     is null for a key's first row.  Rows equal in ``order`` are
-    interchangeable.  Adds ``_bucket`` as well.
+    interchangeable.  ``bucket`` replaces the time bucket with any bucket
+    expression that grows with the order.  Adds ``_bucket`` as well.
     """
     keys, order = list(keys), list(order)
-    b = _bucketed(df, keys, F.col(bucket_on or order[0]), bucket_seconds)
+    if bucket is None:
+        b = _bucketed(df, keys, F.col(bucket_on or order[0]), bucket_seconds)
+    else:
+        b = _bucketed_by(df, keys, bucket)
     row = F.struct(*[F.col(c) for c in order])
     last = b.groupBy(*keys, "_bucket").agg(F.max(row).alias("_last"))
     carry = last.select(
@@ -357,3 +365,23 @@ def late_arrivals(
         "high_water",
         behind.alias("behind_seconds"),
     )
+
+
+def sequence_gaps(messages: DataFrame, bucket_size: int = 1_000_000) -> DataFrame:
+    """Runs of missing sequence numbers per hub partition.
+
+    A hub has few partitions, each holding a large share of all messages, so
+    the distinct sequence numbers are ordered within ranges of
+    ``bucket_size`` numbers of a partition, and the number before a range's
+    first one comes from the per-range table.
+    """
+    seqs = messages.select("partition_id", "sequence_number").distinct()
+    bucket = F.floor(F.col("sequence_number") / F.lit(bucket_size)).cast("bigint")
+    prev = with_previous(seqs, ["partition_id"], ["sequence_number"], bucket=bucket)
+    after = F.col("_prev.sequence_number")
+    return prev.where(F.col("sequence_number") > after + 1).select(
+        "partition_id",
+        after.alias("after_sequence"),
+        F.col("sequence_number").alias("next_sequence"),
+        (F.col("sequence_number") - after - 1).alias("missing"),
+    )

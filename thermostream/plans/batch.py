@@ -69,7 +69,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing sequence numbers per hub partition."""
-    return quality.sequence_gaps(Telemetry(spark, data_dir).messages)
+    return ordered.sequence_gaps(Telemetry(spark, data_dir).messages)
 
 
 def hub_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
