@@ -1,4 +1,4 @@
-"""Time-ordered operators against sequential loops, at several bucket widths."""
+"""Ordered operators against sequential loops, at several range counts."""
 
 import math
 
@@ -9,7 +9,7 @@ from compare import assert_same_rows, rows_of
 from thermostream.operators import alarms, ordered
 from thermostream.sources.tables import Telemetry
 
-WIDTHS = [60, 3600]
+RANGES = [2, 16]
 
 
 def _readings(brute):
@@ -21,8 +21,8 @@ def _by_device(rows):
     return {d: sorted(v, key=lambda r: (r["ts"], r["temp"])) for d, v in out.items()}
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_reading_deltas(spark, data_dir, brute, width):
+@pytest.mark.parametrize("ranges", RANGES)
+def test_reading_deltas(spark, data_dir, brute, ranges):
     expected = []
     for d, v in _by_device(_readings(brute)).items():
         for i, r in enumerate(v):
@@ -33,35 +33,35 @@ def test_reading_deltas(spark, data_dir, brute, width):
                 r["temp"] - p["temp"] if p else None,
                 (r["ts"] - p["ts"]) / 1e6 if p else None,
             ))
-    df = ordered.reading_deltas(Telemetry(spark, data_dir).bronze, bucket_seconds=width)
+    df = ordered.reading_deltas(Telemetry(spark, data_dir).bronze, ranges=ranges)
     assert_same_rows(rows_of(df), expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_rolling_mean(spark, data_dir, brute, width):
+@pytest.mark.parametrize("ranges", RANGES)
+def test_rolling_mean(spark, data_dir, brute, ranges):
     expected = []
     for d, v in _by_device(_readings(brute)).items():
         for i, r in enumerate(v):
             window = [x["temp"] for x in v[max(0, i - 9): i + 1]]
             expected.append((d, r["ts"], r["temp"], sum(window) / len(window), len(window)))
-    df = ordered.rolling_mean(Telemetry(spark, data_dir).bronze, bucket_seconds=width)
+    df = ordered.rolling_mean(Telemetry(spark, data_dir).bronze, ranges=ranges)
     assert_same_rows(rows_of(df), expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_ewma(spark, data_dir, brute, width):
+@pytest.mark.parametrize("ranges", RANGES)
+def test_ewma(spark, data_dir, brute, ranges):
     expected = []
     for d, v in _by_device(_readings(brute)).items():
         s = None
         for r in v:
             s = r["temp"] if s is None else 0.2 * r["temp"] + 0.8 * s
             expected.append((d, r["ts"], r["temp"], s))
-    df = ordered.ewma(Telemetry(spark, data_dir).bronze, bucket_seconds=width)
+    df = ordered.ewma(Telemetry(spark, data_dir).bronze, ranges=ranges)
     assert_same_rows(rows_of(df), expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_device_outages(spark, data_dir, brute, width):
+@pytest.mark.parametrize("ranges", RANGES)
+def test_device_outages(spark, data_dir, brute, ranges):
     rows = [r for r in brute.bronze if r["dev"] is not None and r["ts"] is not None]
     expected = []
     for d, v in B.group(rows, lambda r: r["dev"]).items():
@@ -69,12 +69,12 @@ def test_device_outages(spark, data_dir, brute, width):
         for a, b in zip(times, times[1:]):
             if b - a > 1_800_000_000:
                 expected.append((d, a, b, (b - a) / 1e6))
-    df = ordered.device_outages(Telemetry(spark, data_dir).bronze, bucket_seconds=width)
+    df = ordered.device_outages(Telemetry(spark, data_dir).bronze, ranges=ranges)
     assert_same_rows(rows_of(df), expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_alarm_episodes(spark, data_dir, brute, width):
+@pytest.mark.parametrize("ranges", RANGES)
+def test_alarm_episodes(spark, data_dir, brute, ranges):
     rows = [r for r in brute.silver if r["alarm"] and r["ts"] is not None]
     expected = []
     for d, v in B.group(rows, lambda r: r["deviceId"]).items():
@@ -89,12 +89,12 @@ def test_alarm_episodes(spark, data_dir, brute, width):
             prev = t
         expected.append((d, start, prev, n, (prev - start) / 1e6))
     silver = Telemetry(spark, data_dir).silver
-    df = ordered.alarm_episodes(alarms.alarm_rows(silver), bucket_seconds=width)
+    df = ordered.alarm_episodes(alarms.alarm_rows(silver), ranges=ranges)
     assert_same_rows(rows_of(df), expected)
 
 
-@pytest.mark.parametrize("width", [1, 10, 3600])
-def test_late_arrivals(spark, data_dir, brute, width):
+@pytest.mark.parametrize("ranges", [1, 5, 16])
+def test_late_arrivals(spark, data_dir, brute, ranges):
     rows = sorted(
         (r for r in brute.bronze if r["ts"] is not None),
         key=lambda r: (r["enq"], r["partition_id"], r["sequence_number"]),
@@ -113,17 +113,17 @@ def test_late_arrivals(spark, data_dir, brute, width):
         for r in rows[i:j]:
             mark = r["ts"] if mark is None else max(mark, r["ts"])
         i = j
-    df = ordered.late_arrivals(Telemetry(spark, data_dir).bronze_envelope, bucket_seconds=width)
+    df = ordered.late_arrivals(Telemetry(spark, data_dir).bronze_envelope, ranges=ranges)
     assert_same_rows(rows_of(df), expected)
 
 
-@pytest.mark.parametrize("size", [7, 1000])
-def test_sequence_gaps_small_ranges(spark, data_dir, brute, size):
+@pytest.mark.parametrize("ranges", [3, 16])
+def test_sequence_gaps_small_ranges(spark, data_dir, brute, ranges):
     expected = []
     for p, rows in B.group(brute.messages, lambda r: r["partition_id"]).items():
         seqs = sorted({r["sequence_number"] for r in rows})
         for a, b in zip(seqs, seqs[1:]):
             if b > a + 1:
                 expected.append((p, a, b, b - a - 1))
-    df = ordered.sequence_gaps(Telemetry(spark, data_dir).messages, bucket_size=size)
+    df = ordered.sequence_gaps(Telemetry(spark, data_dir).messages, ranges=ranges)
     assert_same_rows(rows_of(df), expected)

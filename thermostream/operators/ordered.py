@@ -1,16 +1,20 @@
-"""Operators over readings in time order, safe for very hot devices.
+"""Operators over readings in order, safe for very hot devices and bursts.
 
 A window partitioned by device alone sends all readings of a device to one
-task; with one device sending a large share of all traffic that task
-dominates the job.  These operators split each device's timeline into event
-time buckets of ``bucket_seconds`` and order rows only within a bucket.  What
-a bucket needs from earlier buckets (the last reading, the last few
-readings, the smoothed value, a running count) is taken from small per-bucket
-tables whose size is bounded by the time span covered, not by the number of
-readings, and joined back on (device, bucket).
-
-Choose ``bucket_seconds`` so one device's readings in one bucket fit a task
-comfortably; the result does not depend on it.
+task; with one device sending a large share of all traffic, that task
+dominates the job, and cutting time into fixed buckets does not help when a
+burst fills one bucket.  These operators instead range-partition the rows on
+the sort key itself (keys, then order, then a random tie-break that splits
+runs of identical rows, which are interchangeable).  Spark samples the key to
+find range bounds, so every range holds about the same number of rows however
+skewed the keys or times are.  The range index is the ``_bucket``; rows are
+ordered only within their (key, bucket).  What a bucket needs from earlier
+buckets of the same key (the last row, the last few rows, the smoothed value,
+a running count) comes from small per-bucket tables, at most one row per key
+and range, joined back on (key, bucket).
+
+``ranges`` defaults to the session's shuffle partition count, which is sized
+to the data; the result does not depend on it.
 """
 
 from __future__ import annotations
@@ -19,36 +23,32 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostream.operators.stats import seconds_between
 from thermostream.session import work_root
 
-DEFAULT_BUCKET_SECONDS = 3600
 
+def _ranged(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None
+) -> DataFrame:
+    """Rows with ``_bucket``, the index of their range of (keys, order).
 
-def time_bucket(ts: Column, seconds: int) -> Column:
-    """Index of the ``seconds``-wide, epoch-aligned bucket holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
-
-
-def _bucketed_by(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.withColumn("_bucket", bucket).repartition(*keys, "_bucket").checkpoint(eager=True)
-
-
-def _bucketed(df: DataFrame, keys: Sequence[str], ts: Column, bucket_seconds: int) -> DataFrame:
-    """Rows with ``_bucket``, shuffled once by (keys, bucket) and checkpointed.
-
-    Later steps read the rows twice (per-bucket summaries and the rows
-    themselves).  The checkpoint in the shared checkpoint folder stores only
-    the few columns needed, already partitioned by (keys, bucket), so the
-    input (decoding the messages, enriching them) is computed once, later
+    The rows are then hashed by (keys, bucket) and checkpointed in the shared
+    checkpoint folder: later steps read them twice (per-bucket summaries and
+    the rows themselves), so the input (decoding, enriching) is computed once,
     windows and joins on (keys, bucket) need no further shuffle, and a lost
     executor never forces the input to be recomputed.
     """
-    return _bucketed_by(df, keys, time_bucket(ts, bucket_seconds))
+    spark = df.sparkSession
+    work_root(spark)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split = df.withColumn("_tiebreak", F.rand(seed=17)).repartitionByRange(
+        n, *keys, *order, "_tiebreak"
+    )
+    bucketed = split.withColumn("_bucket", F.spark_partition_id().cast("bigint")).drop("_tiebreak")
+    return bucketed.repartition(*keys, "_bucket").checkpoint(eager=True)
 
 
 def _per_bucket(table: DataFrame) -> DataFrame:
@@ -62,26 +62,15 @@ def _per_bucket(table: DataFrame) -> DataFrame:
 
 
 def with_previous(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    bucket_on: str | None = None,
-    bucket: Column | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None
 ) -> DataFrame:
     """Add ``_prev``: the ``order`` columns of the preceding row of the same key.
 
-    Rows are ordered by ``order`` (its first column is the event time, also
-    used for bucketing unless ``bucket_on`` names another column).  ``_prev``
-    is null for a key's first row.  Rows equal in ``order`` are
-    interchangeable.  ``bucket`` replaces the time bucket with any bucket
-    expression that grows with the order.  Adds ``_bucket`` as well.
+    ``_prev`` is null for a key's first row.  Rows equal in ``order`` are
+    interchangeable.  Adds ``_bucket`` as well.
     """
     keys, order = list(keys), list(order)
-    if bucket is None:
-        b = _bucketed(df, keys, F.col(bucket_on or order[0]), bucket_seconds)
-    else:
-        b = _bucketed_by(df, keys, bucket)
+    b = _ranged(df, keys, order, ranges)
     row = F.struct(*[F.col(c) for c in order])
     last = b.groupBy(*keys, "_bucket").agg(F.max(row).alias("_last"))
     carry = last.select(
@@ -104,11 +93,9 @@ def _valid_readings(bronze: DataFrame) -> DataFrame:
     ).select("deviceId", "timestamp", "temperature")
 
 
-def reading_deltas(bronze: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def reading_deltas(bronze: DataFrame, ranges: int | None = None) -> DataFrame:
     """Each reading with the previous reading's temperature and the time since it."""
-    prev = with_previous(
-        _valid_readings(bronze), ["deviceId"], ["timestamp", "temperature"], bucket_seconds
-    )
+    prev = with_previous(_valid_readings(bronze), ["deviceId"], ["timestamp", "temperature"], ranges)
     return prev.select(
         "deviceId",
         "timestamp",
@@ -119,19 +106,18 @@ def reading_deltas(bronze: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     )
 
 
-def rolling_mean(
-    bronze: DataFrame, n: int = 10, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
-) -> DataFrame:
+def rolling_mean(bronze: DataFrame, n: int = 10, ranges: int | None = None) -> DataFrame:
     """Mean of each reading and up to ``n - 1`` readings before it, per device.
 
     A bucket's first rows need the last ``n - 1`` readings before the bucket.
     Those are among the last ``n - 1`` rows ("tail") of earlier buckets.  Tail
     rows are numbered per device (at most ``n - 1`` per bucket, so the
-    numbering is bounded by the time span), and each tail row is sent to the
-    next buckets for which it is among the ``n - 1`` latest earlier tail rows.
+    numbering is bounded by the number of ranges), and each tail row is sent
+    to the next buckets for which it is among the ``n - 1`` latest earlier
+    tail rows.
     """
     keys, order = ["deviceId"], ["timestamp", "temperature"]
-    b = _bucketed(_valid_readings(bronze), keys, F.col("timestamp"), bucket_seconds)
+    b = _ranged(_valid_readings(bronze), keys, order, ranges)
     newest_first = Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order])
     tails = b.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") < n)
     tails = tails.withColumn(
@@ -155,9 +141,7 @@ def rolling_mean(
     ).where("_own").drop("_own")
 
 
-def ewma(
-    bronze: DataFrame, alpha: float = 0.2, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
-) -> DataFrame:
+def ewma(bronze: DataFrame, alpha: float = 0.2, ranges: int | None = None) -> DataFrame:
     """Exponentially smoothed temperature per device, reading by reading.
 
     ``s_1 = x_1`` and ``s_i = alpha * x_i + (1 - alpha) * s_(i-1)``.  The
@@ -174,7 +158,7 @@ def ewma(
     """
     keys, order = ["deviceId"], ["timestamp", "temperature"]
     decay = 1.0 - alpha
-    b = _bucketed(_valid_readings(bronze), keys, F.col("timestamp"), bucket_seconds)
+    b = _ranged(_valid_readings(bronze), keys, order, ranges)
     from_end = F.row_number().over(
         Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order])
     ) - 1
@@ -255,7 +239,7 @@ def ewma(
 
 
 def device_outages(
-    bronze: DataFrame, min_gap_seconds: float = 1800.0, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    bronze: DataFrame, min_gap_seconds: float = 1800.0, ranges: int | None = None
 ) -> DataFrame:
     """Silences longer than ``min_gap_seconds`` between a device's readings."""
     times = (
@@ -263,7 +247,7 @@ def device_outages(
         .select("deviceId", "timestamp")
         .distinct()
     )
-    prev = with_previous(times, ["deviceId"], ["timestamp"], bucket_seconds)
+    prev = with_previous(times, ["deviceId"], ["timestamp"], ranges)
     gap = seconds_between(F.col("timestamp"), F.col("_prev.timestamp"))
     return prev.where(gap > F.lit(min_gap_seconds)).select(
         "deviceId",
@@ -274,7 +258,7 @@ def device_outages(
 
 
 def alarm_episodes(
-    alarms: DataFrame, max_gap_seconds: float = 600.0, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    alarms: DataFrame, max_gap_seconds: float = 600.0, ranges: int | None = None
 ) -> DataFrame:
     """Runs of a device's alarms with no more than ``max_gap_seconds`` between them.
 
@@ -284,7 +268,7 @@ def alarm_episodes(
     from the per-bucket table.
     """
     rows = alarms.where(F.col("timestamp").isNotNull()).select("deviceId", "timestamp")
-    prev = with_previous(rows, ["deviceId"], ["timestamp"], bucket_seconds)
+    prev = with_previous(rows, ["deviceId"], ["timestamp"], ranges)
     starts = (
         F.col("_prev").isNull()
         | (seconds_between(F.col("timestamp"), F.col("_prev.timestamp")) > F.lit(max_gap_seconds))
@@ -326,21 +310,19 @@ def alarm_episodes(
 
 
 def late_arrivals(
-    readings: DataFrame, lateness_seconds: float = 1800.0, bucket_seconds: int = 10
+    readings: DataFrame, lateness_seconds: float = 1800.0, ranges: int | None = None
 ) -> DataFrame:
     """Readings more than ``lateness_seconds`` behind the event time seen so far.
 
     The high-water mark of a reading is the greatest event time among
     readings strictly earlier in arrival order (``enqueued_time``, then
-    ``partition_id``, then ``sequence_number``).  Arrival time is cut into
-    buckets; the mark inside a bucket comes from a window over that bucket,
-    the mark of all earlier buckets from a running maximum over the
-    per-bucket maxima (one row per bucket of the arrival span).
+    ``partition_id``, then ``sequence_number``).  Arrival order is cut into
+    ranges; the mark inside a range comes from a window over that range, the
+    mark of all earlier ranges from a running maximum over the per-range
+    maxima (one row per range).
     """
     arrival = ["enqueued_time", "partition_id", "sequence_number"]
-    r = _bucketed(
-        readings.where(F.col("timestamp").isNotNull()), [], F.col("enqueued_time"), bucket_seconds
-    )
+    r = _ranged(readings.where(F.col("timestamp").isNotNull()), [], arrival, ranges)
     before = (
         Window.partitionBy("_bucket")
         .orderBy(*arrival)
@@ -367,17 +349,15 @@ def late_arrivals(
     )
 
 
-def sequence_gaps(messages: DataFrame, bucket_size: int = 1_000_000) -> DataFrame:
+def sequence_gaps(messages: DataFrame, ranges: int | None = None) -> DataFrame:
     """Runs of missing sequence numbers per hub partition.
 
     A hub has few partitions, each holding a large share of all messages, so
-    the distinct sequence numbers are ordered within ranges of
-    ``bucket_size`` numbers of a partition, and the number before a range's
-    first one comes from the per-range table.
+    the distinct sequence numbers are ordered within ranges of a partition,
+    and the number before a range's first one comes from the per-range table.
     """
     seqs = messages.select("partition_id", "sequence_number").distinct()
-    bucket = F.floor(F.col("sequence_number") / F.lit(bucket_size)).cast("bigint")
-    prev = with_previous(seqs, ["partition_id"], ["sequence_number"], bucket=bucket)
+    prev = with_previous(seqs, ["partition_id"], ["sequence_number"], ranges)
     after = F.col("_prev.sequence_number")
     return prev.where(F.col("sequence_number") > after + 1).select(
         "partition_id",
