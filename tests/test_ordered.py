@@ -127,3 +127,17 @@ def test_sequence_gaps_small_ranges(spark, data_dir, brute, ranges):
                 expected.append((p, a, b, b - a - 1))
     df = ordered.sequence_gaps(Telemetry(spark, data_dir).messages, ranges=ranges)
     assert_same_rows(rows_of(df), expected)
+
+
+def test_alarm_escalations(spark, data_dir, brute):
+    from thermostream.plans import batch
+
+    episodes = rows_of(batch.alarm_episodes(spark, data_dir))
+    sites = {loc["l_id"]: loc for loc in brute.locations}
+    expected = []
+    for d, first, last, n, duration in episodes:
+        s = brute.sensors.get(d)
+        if duration >= 3600 and s is not None and s["l_id"] in sites:
+            site = sites[s["l_id"]]
+            expected.append((d, s["l_id"], site["Name"], site["City"], s["Sensor_Type"], s["Manufacturer"], first, last, n, duration))
+    assert_same_rows(rows_of(batch.alarm_escalations(spark, data_dir)), expected)

@@ -173,3 +173,19 @@ def site_map_markers(locations: DataFrame, sensors: DataFrame, silver: DataFrame
             F.coalesce("alarms", F.lit(0)).cast("bigint").alias("alarms"),
         )
     )
+
+
+def alarm_escalations(episodes: DataFrame, sensors: DataFrame, locations: DataFrame, min_seconds: float = 3600.0) -> DataFrame:
+    """Alarm episodes lasting at least ``min_seconds``, with the sensor and its site.
+
+    Episodes are one row per run of alarms; the registry is reduced to the
+    labels needed before the join.
+    """
+    labels = sensors.join(locations.select("l_id", "Name", "City"), "l_id").select(
+        F.col("deviceId").alias("_sensor"), "l_id", "Name", "City", "Sensor_Type", "Manufacturer"
+    )
+    long_ones = episodes.where(F.col("duration_seconds") >= F.lit(min_seconds))
+    return long_ones.join(labels, long_ones["deviceId"] == labels["_sensor"]).select(
+        "deviceId", "l_id", "Name", "City", "Sensor_Type", "Manufacturer",
+        "first_alarm", "last_alarm", "alarms", "duration_seconds",
+    )

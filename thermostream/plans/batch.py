@@ -287,3 +287,10 @@ def type_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         models.fit_type_distributions(t.bronze, t.devices),
         models.robust_type_limits(t.bronze, t.devices),
     )
+
+
+def alarm_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm episodes of an hour or more, with sensor and site, for paging."""
+    t = Telemetry(spark, data_dir)
+    episodes = ordered.alarm_episodes(alarms.alarm_rows(t.silver))
+    return alarms.alarm_escalations(episodes, t.sensors, t.locations)

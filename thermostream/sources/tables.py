@@ -14,6 +14,8 @@ from thermostream.functions.messages import decode_messages, valid_reading
 from thermostream.operators.enrich import build_sensors, enrich
 from thermostream.session import configure
 
+# Version of the stored bronze layout; a change to decoding gets a new one.
+STORED_FORMAT = "v1"
 BRONZE_SCHEMA = (
     "partition_id INT, sequence_number BIGINT, enqueued_time TIMESTAMP, "
     "timestamp TIMESTAMP, deviceId INT, temperature DOUBLE"
@@ -82,7 +84,7 @@ def stored_bronze(telemetry: "Telemetry") -> DataFrame:
 
     spark = telemetry.spark
     messages_path = f"{telemetry.data_dir}/messages.parquet"
-    prefix = f"bronze-{input_fingerprint(spark, messages_path)}"
+    prefix = f"bronze-{STORED_FORMAT}-{input_fingerprint(spark, messages_path)}"
     root = f"{work_root(spark)}/stored"
     fs, root_path = hadoop_path(spark, root)
     if fs.exists(root_path):
