@@ -15,6 +15,7 @@ from thermostream.operators.enrich import enrich
 from thermostream.sources.stream import message_stream, table_stream
 from thermostream.streaming import gold, ingest
 from thermostream.streaming.pipeline import PipelineRun, StageFailed, run_to_end
+from thermostream.streaming.snapshots import latest_snapshot
 from thermostream.session import new_work_dir
 
 T0 = "2024-01-01 "
@@ -98,7 +99,7 @@ def test_stream_equals_batch(spark, work):
     run.ingest(message_stream(spark, landing, max_files_per_trigger=1))
     run.enrich(sensors, locations)
     run.gold_table()
-    streamed = rows_of(spark.read.parquet(run.gold_table_path).select(
+    streamed = rows_of(latest_snapshot(spark, run.gold_table_path).select(
         "deviceId", F.col("window.start").alias("s"), "count"))
     bronze = decode_messages(messages).where(valid_reading()).select("json.*")
     batch = rows_of(alarm_dashboard(enrich(bronze, sensors, locations)), ["Sensor_No", "interval_beginning", "No_of_alarms"])

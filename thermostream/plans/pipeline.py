@@ -18,7 +18,7 @@ from thermostream.sources.stream import message_stream
 from thermostream.sources.tables import Telemetry
 from thermostream.streaming import ingest
 from thermostream.streaming.pipeline import PipelineRun
-from thermostream.streaming.snapshots import current_from_updates
+from thermostream.streaming.snapshots import current_from_updates, latest_snapshot
 
 TABLE_NAMES = {"bronze": "iot_bronze", "quarantine": "iot_quarantine", "silver": "iot_silver"}
 
@@ -159,7 +159,7 @@ def gold_alarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute alarm counts stored as a checkpointed table."""
     run = enriched(spark, data_dir, "gold_table")
     run.gold_table()
-    return _dashboard_columns(spark.read.parquet(run.gold_table_path))
+    return _dashboard_columns(latest_snapshot(spark, run.gold_table_path))
 
 
 def gold_alarms_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,38 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+class PartialWrite(RuntimeError):
+    """A target folder exists but its write never committed."""
+
+
+def write_once(df: DataFrame, target: str) -> bool:
+    """Write ``df`` to ``target`` unless a committed write is already there.
+
+    The rows are written to a hidden staging folder next to the target and
+    renamed into place once complete, so the target only ever appears whole
+    and nothing that exists is deleted.  Returns whether this call wrote.
+    A target left without a ``_SUCCESS`` marker (possible only where renames
+    are not atomic) raises, rather than being replaced or duplicated.
+    """
+    spark = df.sparkSession
+    target = target.rstrip("/")
+    if committed(spark, target):
+        return False
+    fs, target_path = hadoop_path(spark, target)
+    if fs.exists(target_path):
+        raise PartialWrite(f"{target} exists without a committed write")
+    parent, name = target.rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staging)
+    fs.mkdirs(target_path.getParent())
+    _, staging_path = hadoop_path(spark, staging)
+    if not fs.rename(staging_path, target_path):
+        if committed(spark, target):
+            return False
+        raise PartialWrite(f"could not move {staging} to {target}")
+    return True
+
+
 def sized_write(df: DataFrame, path: str, max_rows_per_file: int = 1_000_000) -> None:
     """Write ``df`` as a few well-sized Parquet files of at most ``max_rows_per_file``.
 

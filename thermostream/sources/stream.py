@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermostream import schemas
-from thermostream.sources.files import committed
+from thermostream.sources.files import committed, write_once
 
 
 def message_stream(
@@ -58,7 +58,7 @@ def fixed_start_positions(spark: SparkSession, landing: str, positions_path: str
         reader = spark.read.schema(schemas.ENVELOPE)
         if file_glob:
             reader = reader.option("pathGlobFilter", file_glob)
-        latest_positions(reader.parquet(landing)).write.mode("overwrite").parquet(positions_path)
+        write_once(latest_positions(reader.parquet(landing)), positions_path)
     return spark.read.parquet(positions_path)
 
 

@@ -103,14 +103,17 @@ def start_gold_table(
     query_name: str = "gold_table_query",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Complete-mode alarm counts stored as a table: each trigger replaces its rows.
+    """Complete-mode alarm counts stored as a table, one committed snapshot per trigger.
 
-    The table and its checkpoint live in different folders.  A restarted
-    query recomputes the result from its state, so replacing the rows never
-    counts an alarm twice.
+    The table and its checkpoint live in different folders.  Each trigger's
+    complete result is written once as ``snapshot=N``; the table's rows are
+    those of the newest snapshot (``latest_snapshot``).  A restarted query
+    recomputes the result from its state, so no alarm is counted twice, and
+    no earlier snapshot is rewritten or deleted.
     """
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    writer = alarm_counts_stream(silver_stream).writeStream.outputMode("complete").foreachBatch(replace)
+    writer = (
+        alarm_counts_stream(silver_stream)
+        .writeStream.outputMode("complete")
+        .foreachBatch(SnapshotSink(table_path))
+    )
     return _start(writer, checkpoint, query_name, available_now)

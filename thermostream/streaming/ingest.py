@@ -1,10 +1,11 @@
 """Ingest: route each micro-batch of messages to bronze and quarantine.
 
-Both outputs of a micro-batch go to a ``batch_id=N`` directory.  A side
-whose directory already holds a ``_SUCCESS`` marker is skipped, so a batch
-that is run again after a failure (between the two writes, or after both)
-adds no row twice, and files already read by a downstream stream are never
-rewritten.  The batch is decoded once and cached for both writes.
+Both outputs of a micro-batch go to a ``batch_id=N`` directory, written to a
+hidden staging folder and renamed into place when complete.  A side whose
+directory is already committed is skipped, so a batch that is run again
+after a failure (between the two writes, or after both) adds no row twice,
+and files already read by a downstream stream are never rewritten or
+deleted.  The batch is decoded once and cached for both writes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermostream.functions.messages import decode_body, decode_messages, valid_reading
 from thermostream.schemas import ENVELOPE
-from thermostream.sources.files import committed
+from thermostream.sources.files import write_once
 from thermostream.sources.tables import spread_thin_scan
 
 # Bronze keeps the reading and, for audits, where the message sat in the hub.
@@ -54,10 +55,7 @@ class BatchRouter:
 
     @staticmethod
     def _write(df: DataFrame, path: str, batch_id: int) -> None:
-        target = f"{path}/batch_id={batch_id}"
-        if committed(df.sparkSession, target):
-            return
-        df.write.mode("overwrite").parquet(target)
+        write_once(df, f"{path}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The cached batch holds the envelope and the parsed reading; the

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermostream.sources.files import hadoop_path, committed
+from thermostream.sources.files import committed, hadoop_path, write_once
 
 
 class SnapshotSink:
@@ -25,8 +25,7 @@ class SnapshotSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/snapshot={batch_id}"
-        if not committed(batch.sparkSession, target):
-            batch.write.mode("overwrite").parquet(target)
+        write_once(batch, target)
         if self.view_name:
             batch.sparkSession.read.parquet(target).createOrReplaceGlobalTempView(self.view_name)
 
@@ -48,9 +47,7 @@ class UpdateLogSink:
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch_id={batch_id}"
-        if not committed(batch.sparkSession, target):
-            batch.write.mode("overwrite").parquet(target)
+        write_once(batch, f"{self.path}/batch_id={batch_id}")
 
 
 def current_from_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
