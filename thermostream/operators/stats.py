@@ -153,18 +153,19 @@ def approx_distinct_devices_hourly(bronze: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def arrival_lag(routed: DataFrame) -> DataFrame:
-    """Valid readings with an event time and their lag from device clock to hub."""
-    return routed.where(F.col("valid") & F.col("timestamp").isNotNull()).withColumn(
+def arrival_lag(readings: DataFrame) -> DataFrame:
+    """Valid readings (with their hub envelope) that have an event time, with
+    their lag from device clock to hub."""
+    return readings.where(F.col("timestamp").isNotNull()).withColumn(
         "lag", seconds_between(F.col("enqueued_time"), F.col("timestamp"))
     )
 
 
-def approx_lag_percentiles(routed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_lag_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile arrival lag per hub partition."""
     q = F.percentile_approx("lag", [0.5, 0.99], accuracy)
     return (
-        arrival_lag(routed)
+        arrival_lag(readings)
         .groupBy("partition_id")
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
         .select(
@@ -173,11 +174,11 @@ def approx_lag_percentiles(routed: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def ingest_lag_stats(routed: DataFrame, width: str = "1 hour") -> DataFrame:
+def ingest_lag_stats(readings: DataFrame, width: str = "1 hour") -> DataFrame:
     """Readings and min, max and mean lag per hub partition and arrival hour."""
     lag = F.col("lag")
     return (
-        arrival_lag(routed)
+        arrival_lag(readings)
         .groupBy("partition_id", F.window("enqueued_time", width).alias("window"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -196,14 +197,12 @@ def ingest_lag_stats(routed: DataFrame, width: str = "1 hour") -> DataFrame:
     )
 
 
-def clock_skew_devices(routed: DataFrame) -> DataFrame:
-    """Devices with readings stamped later than the hub received them."""
+def clock_skew_devices(readings: DataFrame) -> DataFrame:
+    """Devices with valid readings stamped later than the hub received them."""
     ahead = seconds_between(F.col("timestamp"), F.col("enqueued_time"))
     return (
-        routed.where(
-            F.col("valid")
-            & F.col("deviceId").isNotNull()
-            & (F.col("timestamp") > F.col("enqueued_time"))
+        readings.where(
+            F.col("deviceId").isNotNull() & (F.col("timestamp") > F.col("enqueued_time"))
         )
         .groupBy("deviceId")
         .agg(F.count(F.lit(1)).alias("ahead_readings"), F.max(ahead).alias("max_ahead_seconds"))

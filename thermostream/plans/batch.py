@@ -79,17 +79,17 @@ def hub_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-to-hub lag per partition and arrival hour."""
-    return stats.ingest_lag_stats(Telemetry(spark, data_dir).routed)
+    return stats.ingest_lag_stats(Telemetry(spark, data_dir).bronze_envelope)
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 99th percentile lag per partition."""
-    return stats.approx_lag_percentiles(Telemetry(spark, data_dir).routed)
+    return stats.approx_lag_percentiles(Telemetry(spark, data_dir).bronze_envelope)
 
 
 def clock_skew_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices with readings stamped after their arrival."""
-    return stats.clock_skew_devices(Telemetry(spark, data_dir).routed)
+    return stats.clock_skew_devices(Telemetry(spark, data_dir).bronze_envelope)
 
 
 def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
