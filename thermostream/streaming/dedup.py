@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from thermostream.streaming.state import start_with_rocksdb
+
 MESSAGE_ID = ["partition_id", "sequence_number"]
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_dedup(
@@ -26,10 +27,6 @@ def start_dedup(
     changed while the query starts.  The checkpoint makes a restart
     remember every id already written.
     """
-    spark = messages.sparkSession
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB_PROVIDER)
     writer = (
         messages.dropDuplicates(MESSAGE_ID)
         .writeStream.format("parquet")
@@ -40,10 +37,4 @@ def start_dedup(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    return start_with_rocksdb(messages.sparkSession, writer.start)

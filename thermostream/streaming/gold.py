@@ -15,13 +15,14 @@ Three output modes are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermostream.operators.alarms import DASHBOARD_WINDOW, windowed_alarm_counts
 from thermostream.operators.enrich import is_alarm
 from thermostream.streaming.snapshots import SnapshotSink, UpdateLogSink
+from thermostream.streaming.state import start_with_rocksdb
 
 WATERMARK = "30 minutes"
 DASHBOARD_SQL = """
@@ -37,11 +38,13 @@ def alarm_counts_stream(silver_stream: DataFrame, width: str = DASHBOARD_WINDOW)
     return windowed_alarm_counts(silver_stream.withWatermark("timestamp", WATERMARK), width)
 
 
-def _start(writer, checkpoint: str, query_name: str, available_now: bool) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer, checkpoint: str, query_name: str, available_now: bool
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_rocksdb(spark, writer.start)
 
 
 def start_dashboard(
@@ -58,7 +61,7 @@ def start_dashboard(
         .writeStream.outputMode("complete")
         .foreachBatch(SnapshotSink(snapshot_path, view_name))
     )
-    return _start(writer, checkpoint, query_name, available_now)
+    return _start(silver_stream.sparkSession, writer, checkpoint, query_name, available_now)
 
 
 def start_update_mode(
@@ -74,7 +77,7 @@ def start_update_mode(
         .writeStream.outputMode("update")
         .foreachBatch(UpdateLogSink(updates_path))
     )
-    return _start(writer, checkpoint, query_name, available_now)
+    return _start(silver_stream.sparkSession, writer, checkpoint, query_name, available_now)
 
 
 def start_append_mode(
@@ -93,7 +96,7 @@ def start_append_mode(
         .where(F.col("count") > 0)
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", table_path)
-    return _start(writer, checkpoint, query_name, available_now)
+    return _start(silver_stream.sparkSession, writer, checkpoint, query_name, available_now)
 
 
 def start_gold_table(
@@ -116,4 +119,4 @@ def start_gold_table(
         .writeStream.outputMode("complete")
         .foreachBatch(SnapshotSink(table_path))
     )
-    return _start(writer, checkpoint, query_name, available_now)
+    return _start(silver_stream.sparkSession, writer, checkpoint, query_name, available_now)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermostream.functions.messages import decode_messages
 from thermostream.operators.stats import device_stats, fault_rate
 from thermostream.streaming.snapshots import SnapshotSink
+from thermostream.streaming.state import start_with_rocksdb
 
 
 def parsed_stream(messages: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def _start_complete(df: DataFrame, snapshot_path: str, checkpoint: str, view: st
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_rocksdb(df.sparkSession, writer.start)
 
 
 def start_device_stats(
