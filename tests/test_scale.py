@@ -69,3 +69,23 @@ def test_readings_are_never_the_broadcast_side(spark):
     plan = enrich(bronze, sensors, locations)._jdf.queryExecution().executedPlan().toString()
     assert "BuildLeft" not in plan
     assert enrich(bronze, sensors, locations).where(F.col("deviceId").isNotNull()).count() == 100
+
+
+def test_large_registry_is_bucketed_not_broadcast(spark, data_root, monkeypatch):
+    import thermostream.operators.enrich as enrich_module
+    from thermostream.sources.tables import Telemetry
+
+    t = Telemetry(spark, f"{data_root}/sf0.001")
+    expected = t.silver.collect()
+    monkeypatch.setattr(enrich_module, "SENSOR_BROADCAST_MAX_ROWS", 2)
+    # Keep Catalyst from broadcasting the (here tiny) stored registry on its own.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        silver = enrich_module.enrich(t.bronze, t.sensors, t.locations)
+        plan = silver._jdf.queryExecution().executedPlan().toString()
+        got = silver.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan and "Broadcast" not in plan
+    key = lambda r: tuple(repr(v) for v in r)
+    assert sorted(map(key, got)) == sorted(map(key, expected))
