@@ -141,3 +141,18 @@ def test_alarm_escalations(spark, data_dir, brute):
             site = sites[s["l_id"]]
             expected.append((d, s["l_id"], site["Name"], site["City"], s["Sensor_Type"], s["Manufacturer"], first, last, n, duration))
     assert_same_rows(rows_of(batch.alarm_escalations(spark, data_dir)), expected)
+
+
+def test_alarm_episodes_with_alarms_at_the_same_instant(spark):
+    from datetime import datetime
+
+    # Made-up alarms: a pair 438 s apart, then two copies of one alarm hours later.
+    times = ["2024-03-09 20:50:27", "2024-03-09 20:57:46", "2024-03-10 00:58:32", "2024-03-10 00:58:32"]
+    rows = [(13, datetime.fromisoformat(t)) for t in times]
+    for ranges in (1, 2, 3):
+        alarms_df = spark.createDataFrame(rows * 3, "deviceId int, timestamp timestamp")
+        got = sorted(
+            (r.alarms, r.duration_seconds)
+            for r in ordered.alarm_episodes(alarms_df, ranges=ranges).collect()
+        )
+        assert got == [(6, 439.0), (6, 0.0)] or got == sorted([(6, 439.0), (6, 0.0)])

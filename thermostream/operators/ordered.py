@@ -273,10 +273,13 @@ def alarm_episodes(
         F.col("_prev").isNull()
         | (seconds_between(F.col("timestamp"), F.col("_prev.timestamp")) > F.lit(max_gap_seconds))
     ).cast("int")
+    # A range frame gives alarms at the same instant the same running count:
+    # they always belong to one episode, whichever of them the previous-row
+    # step happened to order first.
     within = (
         Window.partitionBy("deviceId", "_bucket")
         .orderBy("timestamp")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     flagged = prev.withColumn("_start", starts).withColumn("_local", F.sum("_start").over(within))
     earlier = (
