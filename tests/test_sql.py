@@ -1,10 +1,10 @@
-"""Each batch report against its DuckDB statement over the same tables."""
+"""Each report and stored-table job against its DuckDB statement over the same tables."""
 
 import duckdb
 import pytest
 from compare import assert_same_rows, normalise
 
-from thermostream.plans import batch, sql
+from thermostream.plans import batch, pipeline, sql
 
 TABLES = ["messages", "devices", "sensor_types", "locations"]
 
@@ -29,5 +29,6 @@ def test_report_matches_statement(spark, data_dir, name):
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     expected = _rows(con.execute(sql.statement(name)).fetchall())
-    actual = _rows(getattr(batch, name)(spark, data_dir).collect())
+    job = getattr(batch, name, None) or getattr(pipeline, name)
+    actual = _rows(job(spark, data_dir).collect())
     assert_same_rows(actual, expected)

@@ -23,6 +23,11 @@ def available() -> list[str]:
     )
 
 
+def with_views(query: str) -> str:
+    """A query over the shared steps, made into one complete statement."""
+    return f"{_text('telemetry_views')}\nSELECT * FROM (\n{query}\n) AS report"
+
+
 def statement(name: str) -> str:
     """The complete DuckDB statement of one report."""
-    return f"{_text('telemetry_views')}\nSELECT * FROM (\n{_text(name)}\n) AS report"
+    return with_views(_text(name))
