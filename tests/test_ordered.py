@@ -156,3 +156,21 @@ def test_alarm_episodes_with_alarms_at_the_same_instant(spark):
             for r in ordered.alarm_episodes(alarms_df, ranges=ranges).collect()
         )
         assert got == [(6, 439.0), (6, 0.0)] or got == sorted([(6, 439.0), (6, 0.0)])
+
+
+def test_rolling_mean_with_copies_split_across_ranges(spark):
+    from datetime import datetime, timedelta
+
+    # Made-up readings: runs of identical copies, so copies straddle range boundaries.
+    start = datetime(2024, 3, 4)
+    rows = []
+    for i in range(60):
+        rows += [(5, start + timedelta(seconds=i), float(i % 4))] * (1 + i % 5)
+    df = spark.createDataFrame(rows, "deviceId int, timestamp timestamp, temperature double")
+    ordered_rows = sorted(rows, key=lambda r: (r[1], r[2]))
+    expected = []
+    for i, r in enumerate(ordered_rows):
+        window = [x[2] for x in ordered_rows[max(0, i - 9): i + 1]]
+        expected.append((5, B.micros(r[1]), r[2], sum(window) / len(window), len(window)))
+    for ranges in (2, 7, 16):
+        assert_same_rows(rows_of(ordered.rolling_mean(df, ranges=ranges)), expected)

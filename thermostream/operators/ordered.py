@@ -130,7 +130,10 @@ def rolling_mean(bronze: DataFrame, n: int = 10, ranges: int | None = None) -> D
         .select(*keys, F.col("_target_bucket").alias("_bucket"), *order, F.lit(False).alias("_own"))
     )
     rows = b.select(*keys, "_bucket", *order, F.lit(True).alias("_own")).unionByName(context)
-    frame = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(-(n - 1), 0)
+    # Context rows come from earlier ranges, so on equal (time, temperature)
+    # they sort before the range's own rows (identical copies can be split
+    # across ranges by the tie-break).
+    frame = Window.partitionBy(*keys, "_bucket").orderBy(*order, "_own").rowsBetween(-(n - 1), 0)
     return rows.select(
         "deviceId",
         "timestamp",
