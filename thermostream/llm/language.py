@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 SAMPLE_TEXTS = 200
 DICTIONARY_BYTES = 1 << 16
-LEVEL = 3
+LEVEL = 6
 NARROW_MARGIN = 0.002
 
 

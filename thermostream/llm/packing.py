@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 # Splits a text into the units that are encoded one by one; belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-OPEN_BINS = 1024
+OPEN_BINS = 8192
 
 
 @lru_cache
