@@ -10,7 +10,7 @@ are laid out by Spark, the lower ones inside tasks:
   below one node for every part, and each node names its smallest set as its leader.
 * The members that share a leader are compared by a signature tree (see ``signature_tree``).
   A leader with many members has them dealt to several trees, each with the leader in it.
-  Members that the leader's group did not reach are then also compared with the other trees'.
+  Members that the leader's group did not reach are then compared with all others, block by block.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from thermostream.llm.signature_tree import SignatureTree, Threshold
 from thermostream.llm.words import mix, shingles, word_hashes
 
 TREE_MEMBERS = 64
+BLOCK_MEMBERS = 256
 LEVEL_SEEDS = 8
 
 
@@ -150,6 +151,20 @@ def _compare(percent: int):
     return run
 
 
+def _compare_blocks(percent: int):
+    threshold = Threshold(percent)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between the members of two blocks."""
+        rows = rows.drop_duplicates(["member", "apart"])
+        sets = [np.frombuffer(items, dtype=np.uint64) for items in rows["items"]]
+        links, _ = SignatureTree(sets, threshold).spanning_links(side=rows["apart"].to_numpy())
+        members = rows["member"].to_numpy()
+        return pd.DataFrame({"a": members[[a for a, _ in links]], "b": members[[b for _, b in links]]}, dtype="int64")
+
+    return run
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: its shingle count and its group of similar texts.
 
@@ -198,21 +213,24 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .mapInArrow(_shingle_sets(width), "member long, items binary")
     )
 
-    def compared(rows: DataFrame) -> DataFrame:
-        return rows.join(sets, "member").groupBy("leader", "tree").applyInPandas(
-            _compare(percent), "leader long, a long, b long"
-        )
-
-    found = scratch.keep(compared(dealt))
+    found = scratch.keep(
+        dealt.join(sets, "member")
+        .groupBy("leader", "tree")
+        .applyInPandas(_compare(percent), "leader long, a long, b long")
+    )
     links = found.where("b is not null").select("a", "b")
     apart = found.where("b is null").select("leader", F.col("a").alias("member")).distinct()
     if not apart.isEmpty():
-        again = apart.join(counts, "leader").select(
-            "leader", "member", "trees", F.expr("explode(sequence(0, trees - 1))").alias("tree")
+        blocks = counts.select("leader", F.expr(f"sequence(0, trees * {TREE_MEMBERS} div {BLOCK_MEMBERS})").alias("blocks"))
+        own = F.expr("blocks[cast(pmod(xxhash64(member), size(blocks)) as int)]")
+        left = apart.join(blocks, "leader").select(
+            "leader", "member", F.lit(True).alias("apart"), own.alias("x"), F.explode("blocks").alias("y")
         )
-        links = links.unionByName(
-            compared(dealt.where("trees > 1").unionByName(again)).where("b is not null").select("a", "b")
+        right = members.join(blocks, "leader").join(apart.select("leader").distinct(), "leader", "left_semi").select(
+            "leader", "member", F.lit(False).alias("apart"), F.explode("blocks").alias("x"), own.alias("y")
         )
+        across = left.unionByName(right).join(sets, "member").groupBy("leader", "x", "y")
+        links = links.unionByName(across.applyInPandas(_compare_blocks(percent), "a long, b long"))
     roots = connected_components(links, scratch)
     placed = scratch.keep(
         described.drop("keys")

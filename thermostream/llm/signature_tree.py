@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 FANOUT = 4
-BITS_PER_ITEM = 4
+BITS_PER_ITEM = 16
 
 
 class Threshold:
@@ -83,11 +83,14 @@ class SignatureTree:
             x, y = x[possible], y[possible]
         return np.stack([self.order[x], self.order[y]], axis=1) if len(self.sets) > 1 else np.empty((0, 2), np.int64)
 
-    def spanning_links(self, first: int = 0) -> tuple[list[tuple[int, int]], list[int]]:
+    def spanning_links(
+        self, first: int = 0, side: np.ndarray | None = None
+    ) -> tuple[list[tuple[int, int]], list[int]]:
         """Similar pairs that connect what all similar pairs connect, and each set's group.
 
         Pairs with the set at place ``first`` are tried before others; pairs inside a group
         that is already connected are skipped, so many near copies cost one test each.
+        With ``side``, only pairs of sets with different values there count.
         """
         group = list(range(len(self.sets)))
 
@@ -97,6 +100,8 @@ class SignatureTree:
             return place
 
         pairs = self.candidates()
+        if side is not None:
+            pairs = pairs[side[pairs[:, 0]] != side[pairs[:, 1]]]
         links = []
         for a, b in pairs[np.argsort((pairs != first).all(axis=1), kind="stable")].tolist():
             if (x := root(a)) != (y := root(b)):
