@@ -22,7 +22,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class _Powers:
+class Powers:
     """Powers of a base modulo 2**64, extended on demand."""
 
     def __init__(self, base: int):
@@ -37,7 +37,7 @@ class _Powers:
         return self.values[:count]
 
 
-_POWERS, _INVERSES = _Powers(BASE), _Powers(BASE_INVERSE)
+POWERS, INVERSES = Powers(BASE), Powers(BASE_INVERSE)
 
 
 def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -64,8 +64,8 @@ def _chunk_hashes(chunk: list[bytes], size: int) -> list[np.ndarray]:
     starts = np.flatnonzero(begins)
     if not len(starts):
         return [np.empty(0, dtype=np.uint64)] * len(chunk)
-    sums = np.add.reduceat(BYTE_CODES[data] * _POWERS.upto(size), starts)
-    hashes = mix(sums * _INVERSES.upto(size)[starts])
+    sums = np.add.reduceat(BYTE_CODES[data] * POWERS.upto(size), starts)
+    hashes = mix(sums * INVERSES.upto(size)[starts])
     ends = np.cumsum([len(text) + 1 for text in chunk])
     return np.split(hashes, np.searchsorted(starts, ends[:-1]))
 
