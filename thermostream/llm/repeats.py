@@ -14,6 +14,7 @@ the smallest hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from thermostream.llm.words import INVERSES, POWERS, mix
 
 LENGTH = 50
 NAME_BYTES = 16
-# Names found more often than this are compared by shuffling strings, not inside one task.
+# Names that more texts have than this are compared by shuffling strings, not inside one task.
 COMMON_NAME = 20_000
 TOGETHER = 20_000
 CODES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -62,66 +63,70 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 def _sample(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The different names in each text; of equal texts, a task names one only."""
         seen: set[int] = set()
         for batch in batches:
+            found, ids = [np.empty(0, np.uint64)], []
             for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if text_id not in seen:
                     seen.add(text_id)
-                    places, names = sample_positions(np.frombuffer(text.as_buffer(), np.uint8), length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names.view(np.int64)), pa.array(np.full(len(names), text_id)), pa.array(places)],
-                        ["name", "text_id", "place"],
-                    )
+                    found.append(np.unique(sample_positions(np.frombuffer(text.as_buffer(), np.uint8), length)[1]))
+                    ids.append(text_id)
+            owners = np.repeat(np.array(ids, dtype=np.int64), [len(names) for names in found[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owners)], ["name", "text_id"])
 
     return run
 
 
 def _surroundings(length: int):
     reach = length - NAME_BYTES
+    width = 2 * reach + NAME_BYTES
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("places", pa.list_(pa.int64())), ("before", pa.int64()), ("after", pa.int64()),
+         ("around", pa.binary()), ("name", pa.int64())]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes around the sampled positions with given names, and all places where a text has them."""
         for batch in batches:
-            for doc_id, text, places, common in zip(*[batch.column(n) for n in range(4)]):
+            rows = []
+            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                places = np.array(places.as_py(), dtype=np.int64)
+                places, names = sample_positions(data, length)
+                wanted = np.isin(names, wanted.values.to_numpy().view(np.uint64))
+                places, names = places[wanted], names[wanted]
+                before, after = np.minimum(places, reach), np.minimum(len(data) - places, length)
                 padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(reach, np.uint8)])
-                around = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + NAME_BYTES)[places]
-                width = 2 * reach + NAME_BYTES
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(places), doc_id.as_py())),
-                        pa.array(places),
-                        pa.array(np.full(len(places), len(data))),
-                        pa.FixedSizeBinaryArray.from_buffers(
-                            pa.binary(width), len(places), [None, pa.py_buffer(np.ascontiguousarray(around))]
-                        ).cast(pa.binary()),
-                        pa.array(np.ascontiguousarray(name_hashes(data, places)).view(np.int64)),
-                        pa.array(np.array(common.as_py(), dtype=bool)),
-                    ],
-                    ["doc_id", "place", "n_bytes", "around", "name", "common"],
+                around = np.lib.stride_tricks.sliding_window_view(padded, width)[places]
+                hashes = string_hashes(around, width)[:, 0] + (before * width + after).astype(np.uint64)
+                _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+                ends = np.cumsum(np.bincount(same, minlength=len(first)))[:-1]
+                rows.append(
+                    (np.full(len(first), doc_id), np.split(places[np.argsort(same, kind="stable")], ends) if len(first) else [],
+                     before[first], after[first], [row.tobytes() for row in around[first]], names[first].view(np.int64))
                 )
+            columns = list(zip(*rows)) or [()] * 6
+            arrays = [
+                pa.array(list(chain(*column)) if kind.type in (pa.binary(), pa.list_(pa.int64())) else np.concatenate([np.empty(0, np.int64), *column]), kind.type)
+                for column, kind in zip(columns, schema)
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return run
 
 
-def name_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash of the bytes at each sampled position, to deal equal ones to the same task."""
-    rows = np.lib.stride_tricks.sliding_window_view(data, NAME_BYTES)[places]
-    return string_hashes(rows, NAME_BYTES)[:, 0]
-
-
-def _strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All strings of ``length`` bytes over the sampled positions: starts, hashes, and which lie in the text."""
-    reach = length - NAME_BYTES
+def _strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all strings of ``length`` bytes over the sampled positions, and which lie in the text."""
     data = np.frombuffer(b"".join(rows["around"]), np.uint8).reshape(len(rows), -1)
-    starts = rows["place"].to_numpy()[:, None] - reach + np.arange(reach + 1)
-    return starts, string_hashes(data, length), (starts >= 0) & (starts + length <= rows["n_bytes"].to_numpy()[:, None])
+    begins = np.arange(length - NAME_BYTES + 1) - (length - NAME_BYTES)
+    inside = (-begins <= rows["before"].to_numpy()[:, None]) & (begins + length <= rows["after"].to_numpy()[:, None])
+    return string_hashes(data, length), inside
 
 
 def _repeated(length: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """The stretch around each sampled position that documents with a smaller id have too."""
-        starts, hashes, inside = _strings(rows, length)
+        """The stretches around sampled positions that documents with a smaller id have too."""
+        hashes, inside = _strings(rows, length)
         docs = rows["doc_id"].to_numpy()
         covered = np.zeros(inside.shape, dtype=bool)
         for place in range(inside.shape[1]):
@@ -132,9 +137,14 @@ def _repeated(length: int):
                 first = np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
                 covered[own, place] = docs[own] > docs[own[first]]
         found = np.flatnonzero(covered.any(axis=1))
-        first = covered[found].argmax(axis=1)
-        last = covered.shape[1] - 1 - covered[found, ::-1].argmax(axis=1)
-        return pd.DataFrame({"doc_id": docs[found], "begin": starts[found, first], "end": starts[found, last] + length})
+        places = rows["places"].iloc[found]
+        times = places.map(len).to_numpy(dtype=np.int64)
+        first = covered[found].argmax(axis=1) - inside.shape[1] + 1
+        last = -covered[found, ::-1].argmax(axis=1) + length
+        places = np.concatenate([np.empty(0, np.int64), *places])
+        return pd.DataFrame(
+            {"doc_id": np.repeat(docs[found], times), "begin": places + np.repeat(first, times), "end": places + np.repeat(last, times)}
+        )
 
     return run
 
@@ -142,9 +152,10 @@ def _repeated(length: int):
 def _explode_strings(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            starts, hashes, inside = _strings(rows, length)
-            docs = np.broadcast_to(rows["doc_id"].to_numpy()[:, None], inside.shape)
-            yield pd.DataFrame({"string": hashes[inside].view(np.int64), "doc_id": docs[inside], "begin": starts[inside]})
+            hashes, inside = _strings(rows, length)
+            row, offset = np.nonzero(inside)
+            places = [rows["places"].iat[n] + place - inside.shape[1] + 1 for n, place in zip(row, offset)]
+            yield pd.DataFrame({"string": hashes[inside].view(np.int64), "doc_id": rows["doc_id"].to_numpy()[row], "begins": places})
 
     return run
 
@@ -196,39 +207,42 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    sampled = texts.select("text_id", "text").mapInArrow(_sample(length), "name long, text_id long, place long")
+    sampled = texts.select("text_id", "text").mapInArrow(_sample(length), "name long, text_id long")
     name = Window.partitionBy("name")
     shared = scratch.keep(
         sampled.select(
             "text_id",
-            "place",
+            "name",
             (F.min("text_id").over(name) < F.max("text_id").over(name)).alias("shared"),
             (F.count("*").over(name) > COMMON_NAME).alias("common"),
         )
         .where("shared")
-        .groupBy("text_id")
-        .agg(F.collect_list(F.struct("place", "common")).alias("places"))
+        .groupBy("text_id", "common")
+        .agg(F.collect_list("name").alias("names"))
         .join(heads, "text_id")
     )
-    around = (
-        texts.join(shared, ["doc_id", "text_id"])
-        .select("doc_id", "text", "places.place", "places.common")
-        .mapInArrow(
-            _surroundings(length), "doc_id long, place long, n_bytes long, around binary, name long, common boolean"
+
+    def around(common: bool) -> DataFrame:
+        return (
+            texts.join(shared.where(F.col("common") == common), ["doc_id", "text_id"])
+            .select("doc_id", "text", "names")
+            .mapInArrow(
+                _surroundings(length),
+                "doc_id long, places array<long>, before long, after long, around binary, name long",
+            )
         )
-    )
-    samples = shared.agg(F.sum(F.size("places")), F.max(F.exists("places", lambda place: place["common"]))).first()
-    parts = int((samples[0] or 0) // TOGETHER) + 1
+
+    names = {row.common: row.names for row in shared.groupBy("common").agg(F.sum(F.size("names")).alias("names")).collect()}
     spans = (
-        around.where("not common")
-        .groupBy(F.pmod("name", F.lit(parts)).alias("part"))
+        around(False)
+        .groupBy(F.pmod("name", F.lit(names.get(False, 0) // TOGETHER + 1)).alias("part"))
         .applyInPandas(_repeated(length), "doc_id long, begin long, end long")
     )
-    if samples[1]:
-        strings = around.where("common").mapInPandas(_explode_strings(length), "string long, doc_id long, begin long")
+    if True in names:
+        strings = around(True).mapInPandas(_explode_strings(length), "string long, doc_id long, begins array<long>")
         first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
-        again = strings.join(first, "string").where("doc_id > first")
-        spans = spans.unionByName(again.select("doc_id", "begin", (F.col("begin") + length).alias("end")))
+        again = strings.join(first, "string").where("doc_id > first").select("doc_id", F.explode("begins").alias("begin"))
+        spans = spans.unionByName(again.withColumn("end", F.col("begin") + length))
     spans = scratch.keep(
         spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     )
