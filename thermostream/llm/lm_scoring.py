@@ -25,11 +25,19 @@ from thermostream.llm.words import word_hashes
 ORDER = 3
 SMALLEST_SHARE = 2e-7
 END = np.uint64(0x5EED0E4D)
+TOKENS_TOGETHER = 1 << 17
 
 
-def _tokens(texts: list[str | None]) -> Iterator[np.ndarray]:
-    for words in word_hashes(texts):
-        yield np.append(words, END)
+def _tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of several texts at a time, and where each text begins."""
+    found, size = [], 0
+    for place, words in enumerate(word_hashes(texts), 1):
+        found += [words, END.reshape(1)]
+        size += len(words) + 1
+        if size >= TOKENS_TOGETHER or place == len(texts):
+            lengths = np.array([len(words) + 1 for words in found[::2]])
+            yield np.concatenate(found), np.cumsum(lengths) - lengths
+            found, size = [], 0
 
 
 class SharedTrie:
@@ -54,7 +62,7 @@ class SharedTrie:
 
     def open(self) -> NgramTrie:
         get = lambda key: np.load(SparkFiles.get(self.names[key]), mmap_mode="r")
-        trie = NgramTrie(get("words"), get("counts"), self.total)
+        trie = NgramTrie(get("words"), get("counts"), self.total, END)
         for n, width in enumerate(self.widths):
             trie.levels.append(EliasFano(width, *[get(f"{name}{n}") for name in EliasFano.ARRAYS]))
             trie.scores.append((get(f"score-codes{n}"), get(f"score-values{n}")))
@@ -68,7 +76,7 @@ def _count(docs: DataFrame, shared: SharedTrie | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared and shared.open()
         for batch in batches:
-            found = [trie.next_keys(words) if trie else words.view(np.int64) for words in _tokens(batch.column(0).to_pylist())]
+            found = [trie.next_keys(words) if trie else words.view(np.int64) for words, _ in _tokens(batch.column(0).to_pylist())]
             keys, counts = np.unique(np.concatenate([*found, np.empty(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
@@ -107,7 +115,7 @@ def score_texts(
     if not len(keys):
         keys, counts = END.reshape(1).view(np.int64), np.zeros(1, np.int64)
     by_hash = np.argsort(keys.view(np.uint64))
-    trie = NgramTrie(keys.view(np.uint64)[by_hash], counts[by_hash], total)
+    trie = NgramTrie(keys.view(np.uint64)[by_hash], counts[by_hash], total, END)
     shared = SharedTrie(spark, trie, scratch.root)
     for _ in range(order - 1):
         keys, counts = _collect(_count(texts, shared), max(2, least))
@@ -118,16 +126,22 @@ def score_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.open()
         for batch in batches:
-            rows = []
-            for words in _tokens(batch.column(1).to_pylist()):
+            sums, rare, rare_counts = [np.empty((4, 0))], [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+            for words, begins in _tokens(batch.column(1).to_pylist()):
                 scores, places = trie.score(words)
-                known = places[places >= 0]
-                seen = trie.counts[known]
-                rows.append((len(words), int((seen > 0).sum()), trie.word_score(seen).sum(), scores.sum(), words[places < 0].view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+                known = places >= 0
+                seen = np.where(known, trie.counts[np.maximum(places, 0)], 0)
+                base = np.where(known, trie.word_score(seen), 0.0)
+                sums.append(np.stack([np.add.reduceat(x, begins, dtype=float) for x in (np.ones(len(words)), seen > 0, base, scores)]))
+                rare.append(words[~known])
+                rare_counts.append(np.add.reduceat(~known, begins, dtype=np.int64))
+            tokens, seen, base, scores = np.concatenate(sums, axis=1)
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.cumsum(np.concatenate(rare_counts)), pa.int32()), pa.array(np.concatenate(rare).view(np.int64))
+            )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns, kinds)], ["doc_id", "n_tokens", "n_known", "base", "score", "rare"]
+                [batch.column(0), pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(scores), lists],
+                ["doc_id", "n_tokens", "n_known", "base", "score", "rare"],
             )
 
     scored = scratch.keep(

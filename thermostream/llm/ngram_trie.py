@@ -90,12 +90,14 @@ class NgramTrie:
 
     ``words`` are sorted word hashes with their exact ``counts``.  ``levels`` hold the longer
     n-grams; ``scores`` their log10 probability and ``weights``, per level of contexts, the log10
-    of what a context leaves for n-grams it hasn't got.
+    of what a context leaves for n-grams it hasn't got.  Texts may follow each other in one array:
+    the word ``end`` closes one and is no context.
     """
 
     words: np.ndarray
     counts: np.ndarray
     total: float
+    end: np.uint64 = np.uint64(0)
     levels: list[EliasFano] = field(default_factory=list)
     scores: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     weights: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
@@ -107,12 +109,17 @@ class NgramTrie:
         """log10 probability of words seen so often, without context."""
         return np.log10((counts + 0.5) / self.total)
 
+    def _before(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The place of the n-gram before each word, or -1."""
+        return np.concatenate([[-1], np.where(words[:-1] == self.end, -1, places[:-1])])
+
     def places(self, words: np.ndarray) -> list[np.ndarray]:
-        """Per level, the place of the n-gram that ends at each word of a text, or -1."""
-        found = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        places = [np.where(self.words[found] == words, found, -1)]
+        """Per level, the place of the n-gram that ends at each word, or -1."""
+        distinct, same = np.unique(words, return_inverse=True)
+        found = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
+        places = [np.where(self.words[found] == distinct, found, -1)[same]]
         for level in self.levels:
-            context = np.concatenate([[-1], places[-1][:-1]])
+            context = self._before(words, places[-1])
             known = (context >= 0) & (places[0] >= 0)
             place = np.full(len(words), -1)
             place[known] = level.find(context[known] * len(self.words) + places[0][known])
@@ -122,8 +129,9 @@ class NgramTrie:
     def next_keys(self, words: np.ndarray) -> np.ndarray:
         """Keys for counting n-grams one word longer than the longest known ones."""
         places = self.places(words)
-        known = (places[-1][:-1] >= 0) & (places[0][1:] >= 0)
-        return places[-1][:-1][known] * len(self.words) + places[0][1:][known]
+        context = self._before(words, places[-1])
+        known = (context >= 0) & (places[0] >= 0)
+        return context[known] * len(self.words) + places[0][known]
 
     def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Adds the n-grams with the given sorted keys: discounted shares, the rest left to shorter ones."""
@@ -155,7 +163,7 @@ class NgramTrie:
         first = places[0]
         out = np.where(first >= 0, self.word_score(self.counts[np.maximum(first, 0)]), 0.0)
         for place, context, (codes, values), (left, weights) in zip(places[1:], places, self.scores, self.weights):
-            before = np.concatenate([[-1], context[:-1]])
+            before = self._before(words, context)
             if len(codes):
                 out = np.where(place >= 0, values[codes[np.maximum(place, 0)]], out + np.where(before >= 0, weights[left[np.maximum(before, 0)]], 0.0))
         return out, first
