@@ -50,6 +50,16 @@ def test_parse_cases(spark):
         ('{%s, "deviceId": 1, "temperature": "12.5"}' % t, (True, 1, None)),
         ('{%s, "deviceId": 1, "temperature": 15.5' % t, (False, None, None)),
         ("not json", (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": 15.5} \n' % t, (True, 1, 15.5)),
+        ('{%s, "deviceId": 1, "temperature": 15.5} trailing' % t, (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": 15.5}{"a": 1}' % t, (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": 15.5},{"a": 1}' % t, (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": 15.5}]' % t, (False, None, None)),
+        ("{'deviceId': 1, 'temperature': 15.5}", (False, None, None)),
+        ("[1]", (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": "-Infinity"}' % t, (True, 1, -math.inf)),
+        ('{%s, "deviceId": 1, "temperature": Infinity}' % t, (True, 1, None)),
+        ('{%s, "deviceId": 1, "temperature": "+Infinity"}' % t, (True, 1, None)),
         ("﻿{%s, \"deviceId\": 1, \"temperature\": 15.5}" % t, (False, None, None)),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "p string").select(

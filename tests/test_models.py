@@ -92,7 +92,7 @@ def test_temperature_forecast(spark, data_dir, brute):
     assert set(out) == set(groups)
     for d, v in groups.items():
         hourly = B.group(v, lambda r: r["ts"] // 3_600_000_000)
-        hours = sorted(hourly)[-24:]
+        hours = sorted(hourly)
         means = [sum(r["temp"] for r in hourly[h]) / len(hourly[h]) for h in hours]
         if len(hours) >= 3:
             slope, intercept = np.polyfit(hours, means, 1)

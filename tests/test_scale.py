@@ -71,21 +71,41 @@ def test_readings_are_never_the_broadcast_side(spark):
     assert enrich(bronze, sensors, locations).where(F.col("deviceId").isNotNull()).count() == 100
 
 
-def test_large_registry_is_bucketed_not_broadcast(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("job", ["enrich", "baseline"])
+def test_hot_device_is_split_in_joins(spark, data_root, monkeypatch, job):
     import thermostream.operators.enrich as enrich_module
+    from thermostream.operators.models import device_baseline_anomalies
     from thermostream.sources.tables import Telemetry
 
     t = Telemetry(spark, f"{data_root}/sf0.001")
-    expected = t.silver.collect()
+    path = new_work_dir(spark, "burst")
+    _burst(spark, 60_000).repartition(8).write.parquet(path)
+    burst = spark.read.parquet(path)
     monkeypatch.setattr(enrich_module, "SENSOR_BROADCAST_MAX_ROWS", 2)
-    # Keep Catalyst from broadcasting the (here tiny) stored registry on its own.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        silver = enrich_module.enrich(t.bronze, t.sensors, t.locations)
-        plan = silver._jdf.queryExecution().executedPlan().toString()
-        got = silver.collect()
+        out = enrich_module.enrich(burst, t.sensors, t.locations) if job == "enrich" else device_baseline_anomalies(burst)
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Bucketed: true" in plan and "Broadcast" not in plan
-    key = lambda r: tuple(repr(v) for v in r)
-    assert sorted(map(key, got)) == sorted(map(key, expected))
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def test_large_registry_gives_the_same_rows(spark, data_root, monkeypatch):
+    import thermostream.operators.enrich as enrich_module
+    from thermostream.sources.tables import Telemetry
+
+    t = Telemetry(spark, f"{data_root}/sf0.001")
+    expected = t.silver.collect()
+    monkeypatch.setattr(enrich_module, "SENSOR_BROADCAST_MAX_ROWS", 2)
+    got = enrich_module.enrich(t.bronze, t.sensors, t.locations).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))

@@ -143,3 +143,38 @@ def test_live_fault_rate(spark, small, small_brute):
         for (d, w), v in groups.items()
     ]
     assert_same_rows(rows_of(pipeline.live_fault_rate(spark, small)), expected)
+
+
+def test_messages_in_several_files_stream_as_one(spark, small, tmp_path):
+    whole = spark.read.parquet(f"{small}/messages.parquet")
+    whole.repartition(3).write.parquet(f"{tmp_path}/messages.parquet")
+    runs = [pipeline.ingested(spark, small, "t_one")]
+    runs.append(pipeline._run(spark, "t_parts"))
+    runs[1].ingest(pipeline.messages_stream_of(spark, str(tmp_path), batch_bytes=1))
+    assert runs[1].bronze_table().select("batch_id").distinct().count() == 3
+    for stored in ("bronze_table", "quarantine_table"):
+        one, parts = (getattr(run, stored)().drop("batch_id") for run in runs)
+        assert one.count() == parts.count() > 0
+        assert one.exceptAll(parts).count() == 0
+
+
+def test_managed_table_is_never_replaced(spark, tmp_path):
+    database = catalog.ensure_database(spark, "t_managed")
+    spark.range(5).write.saveAsTable(f"{database}.iot_bronze")
+    spark.range(3).write.parquet(f"{tmp_path}/new")
+    with pytest.raises(ValueError):
+        catalog.register_external_table(spark, f"{database}.iot_bronze", f"{tmp_path}/new")
+    assert spark.table(f"{database}.iot_bronze").count() == 5
+    catalog.register_external_table(spark, f"{database}.other", f"{tmp_path}/new")
+    catalog.drop_database(spark, database)
+    assert not spark.catalog.databaseExists(database)
+    assert spark.read.parquet(f"{tmp_path}/new").count() == 3
+
+
+def test_seed_keeps_a_table_of_the_current_namespace(spark, small):
+    before = spark.catalog.currentDatabase()
+    catalog.use_database(spark, "t_current")
+    spark.range(1).write.saveAsTable("t_current.locations")
+    assert pipeline.seed_locations(spark, small).count() == 1
+    spark.catalog.setCurrentDatabase(before)
+    catalog.drop_database(spark, "t_current")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 # The event time layout on the wire, and the layout used to render it.
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -47,16 +47,25 @@ def parse_event_time(text: Column) -> Column:
 
 # Passing an explicit option keeps Catalyst from rewriting each field access
 # into a separate single-field parse of the same payload.
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def _reading_of(payload: Column, wire: Column) -> Column:
+def _wires(payload: Column) -> Column:
+    """The payload parsed as the only element of a list, so that text after the object is noticed."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(_WIRE), _JSON_OPTIONS)
+
+
+def _reading_of(payload: Column, wires: Column) -> Column:
+    whole = (F.size(wires) == 1) & payload.rlike(r"\}\s*$")
+    wire = F.when(whole, F.get(wires, F.lit(0)))
+    endless = F.abs(wire["temperature"]) == F.lit(float("inf"))
+    quoted = payload.rlike(r'"temperature"\s*:\s*"-?Infinity"')
     return F.when(
         payload.isNotNull(),
         F.struct(
             parse_event_time(wire["timestamp"]).alias("timestamp"),
             wire["deviceId"].alias("deviceId"),
-            wire["temperature"].alias("temperature"),
+            F.when(~endless | quoted, wire["temperature"]).alias("temperature"),
         ),
     )
 
@@ -67,7 +76,7 @@ def parse_reading(payload: Column) -> Column:
     Null for a null payload; all fields null when the payload is not a
     JSON object.
     """
-    return _reading_of(payload, F.from_json(payload, _WIRE, _JSON_OPTIONS))
+    return _reading_of(payload, _wires(payload))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -80,9 +89,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     with_payload = messages.withColumn("payload", decode_body(F.col("body")))
     parsed = with_payload.withColumn(
-        "_wire", F.explode(F.array(F.from_json(payload, _WIRE, _JSON_OPTIONS)))
+        "_wires", F.explode(F.array(_wires(payload)))
     )
-    return parsed.withColumn("json", _reading_of(payload, F.col("_wire"))).drop("_wire")
+    return parsed.withColumn("json", _reading_of(payload, F.col("_wires"))).drop("_wires")
 
 
 def valid_reading() -> Column:

@@ -35,28 +35,6 @@ def _broadcast_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return bounded_broadcast(df, max_rows or BROADCAST_MAX_ROWS)
 
 
-def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bucketed_registry(registry: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
-    """Store a large static registry bucketed by ``key`` and return the stored table.
-
-    Joins on ``key`` then read the registry already hash-partitioned and
-    shuffle only the other side.  ``buckets`` defaults to the shuffle
-    partition count, which the other side is shuffled to.
-    """
-    import uuid
-
-    from thermostream.sources.catalog import ensure_database
-
-    spark = registry.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"`{ensure_database(spark)}`.`registry_{uuid.uuid4().hex[:12]}`"
-    registry.write.bucketBy(n, key).sortBy(key).saveAsTable(name)
-    return spark.table(name)
-
-
 def build_sensors(devices: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """Each registered device with its type labels and acceptance limits.
 
@@ -124,13 +102,8 @@ def enrich(bronze: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataF
         "latitude",
         "longitude",
     )
-    # The registry side is broadcast only below a checked row count.  A larger
-    # registry is stored once as a table bucketed by device id, so each join
-    # (each micro-batch of a stream) shuffles only the readings; in batch,
-    # adaptive execution also splits the partitions of very hot devices.
-    if _fits_broadcast(sites, SENSOR_BROADCAST_MAX_ROWS):
-        sites = F.broadcast(sites)
-    else:
-        sites = bucketed_registry(sites, "_sensor_device")
+    # Above the checked row count this is a plain shuffle join, whose partitions of
+    # very hot devices adaptive execution splits.
+    sites = _broadcast_small(sites, SENSOR_BROADCAST_MAX_ROWS)
     joined = bronze.join(sites, bronze["deviceId"] == sites["_sensor_device"], "inner")
     return alert_flags(joined).select(*SILVER_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thermostream.functions.limits import Z_99, acceptance_limits, lower_limit, upper_limit
 from thermostream.operators.enrich import is_alarm
+from thermostream.session import new_work_dir
 
 
 def _numeric_readings(bronze: DataFrame) -> DataFrame:
@@ -170,9 +171,9 @@ def robust_type_limits(
 def device_baseline_anomalies(bronze: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` deviations from their device's own mean.
 
-    The baseline is one row per device; joining it back is a device-sized
-    build side, which adaptive execution broadcasts when small and otherwise
-    shuffles with skewed partitions split.
+    The baseline, one row per device, is stored first: joining it back then is
+    a join of two plain scans, which adaptive execution turns into a broadcast
+    when it is small and whose partitions of very hot devices it splits otherwise.
     """
     t = F.col("temperature")
     readings = bronze.where(
@@ -181,6 +182,9 @@ def device_baseline_anomalies(bronze: DataFrame, threshold: float = 3.0) -> Data
     baseline = readings.groupBy("deviceId").agg(
         F.avg(t).alias("_mean"), F.stddev_pop(t).alias("_sd")
     )
+    path = new_work_dir(bronze.sparkSession, "baseline")
+    baseline.write.parquet(path)
+    baseline = bronze.sparkSession.read.schema(baseline.schema).parquet(path)
     z = (t - F.col("_mean")) / F.col("_sd")
     return (
         readings.join(baseline, "deviceId")
@@ -189,13 +193,13 @@ def device_baseline_anomalies(bronze: DataFrame, threshold: float = 3.0) -> Data
     )
 
 
-def temperature_forecast(bronze: DataFrame, history_hours: int = 24) -> DataFrame:
+def temperature_forecast(bronze: DataFrame) -> DataFrame:
     """Next-hour mean temperature per device from a linear trend of hourly means.
 
     Hourly means come from a partial-then-final aggregation.  The trend is
-    fitted by least squares (``regr_slope``/``regr_intercept``) over the
-    device's last ``history_hours`` hours with data; with fewer than three
-    such hours the forecast is their plain mean.
+    fitted by least squares (``regr_slope``/``regr_intercept``) over all of the
+    device's hours with data; with fewer than three such hours the forecast is
+    their plain mean.
     """
     t = F.col("temperature")
     hourly = (
@@ -210,11 +214,7 @@ def temperature_forecast(bronze: DataFrame, history_hours: int = 24) -> DataFram
             "hour_mean",
         )
     )
-    latest_first = Window.partitionBy("deviceId").orderBy(F.desc("hour"))
-    recent = hourly.withColumn("_k", F.row_number().over(latest_first)).where(
-        F.col("_k") <= history_hours
-    )
-    fit = recent.groupBy("deviceId").agg(
+    fit = hourly.groupBy("deviceId").agg(
         F.count(F.lit(1)).alias("history_hours"),
         F.max("hour").alias("_last_hour"),
         F.avg("hour_mean").alias("_level"),

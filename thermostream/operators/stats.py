@@ -252,12 +252,3 @@ def fault_rate(routed: DataFrame, width: str = "1 hour") -> DataFrame:
             (F.col("rejected") / F.col("messages")).alias("reject_ratio"),
         )
     )
-
-
-def alarm_flag_totals(silver: DataFrame) -> DataFrame:
-    """High, low and either alarm totals over a silver frame (one row)."""
-    return silver.agg(
-        F.count_if(F.col("Temp_high_alert")).alias("high_alerts"),
-        F.count_if(F.col("Temp_low_alert")).alias("low_alerts"),
-        F.count_if(is_alarm()).alias("alarms"),
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thermostream.operators.quality import reconcile
 from thermostream.session import configure, new_work_dir
 from thermostream.sources import catalog
-from thermostream.sources.files import compact, file_inventory as inventory_of, path_exists, sized_write as write_sized
+from thermostream.sources.files import compact, file_inventory as inventory_of, is_folder, path_exists, sized_write as write_sized
 from thermostream.sources.stream import message_stream
 from thermostream.sources.tables import Telemetry
 from thermostream.streaming import ingest
@@ -23,9 +23,16 @@ from thermostream.streaming.snapshots import current_from_updates, latest_snapsh
 TABLE_NAMES = {"bronze": "iot_bronze", "quarantine": "iot_quarantine", "silver": "iot_silver"}
 
 
-def messages_stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``messages`` table of a data folder, read as a stream."""
-    return message_stream(spark, data_dir, file_glob="messages.parquet")
+# Message files one micro-batch reads at most (a single larger file is still read whole).
+BATCH_BYTES = 16 << 30
+
+
+def messages_stream_of(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """The ``messages`` table of a data folder, one file or a folder of them, read as a stream."""
+    table, limit = f"{data_dir}/messages.parquet", batch_bytes or BATCH_BYTES
+    if is_folder(spark, table):
+        return message_stream(spark, table, max_bytes_per_trigger=limit)
+    return message_stream(spark, data_dir, file_glob="messages.parquet", max_bytes_per_trigger=limit)
 
 
 def _run(spark: SparkSession, name: str) -> PipelineRun:
@@ -102,8 +109,11 @@ def sized_write(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1_0
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the bronze, quarantine and silver folders as external tables."""
-    run = enriched(spark, data_dir, "register")
+    """Name the bronze, quarantine and silver folders as external tables, refreshed after each stage."""
+    run = ingested(spark, data_dir, "register")
+    register_pipeline_tables(spark, run)
+    t = Telemetry(spark, data_dir)
+    run.enrich(t.sensors, t.locations)
     names = register_pipeline_tables(spark, run)
     return catalog.table_row_counts(spark, names).select(
         F.regexp_extract("table_name", r"(iot_[a-z]+)$", 1).alias("table_name"), "row_count"

@@ -24,13 +24,23 @@ def ensure_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
     return name
 
 
+def use_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
+    """Create the namespace if it is missing, make it the current one and return its name."""
+    spark.catalog.setCurrentDatabase(ensure_database(spark, name))
+    return name
+
+
 def seed_if_absent(spark: SparkSession, database: str, table: str, rows: DataFrame, order_by=None) -> DataFrame:
-    """Store ``rows`` as the managed table ``database.table`` unless one exists.
+    """Store ``rows`` as a managed table unless the current namespace has one of that name.
 
     An existing table (names match case-insensitively) is left as it is.
-    Returns the stored table.
+    Otherwise ``database`` becomes the current namespace, and the table is
+    stored there if absent.  Returns the stored table.
     """
-    name = f"`{ensure_database(spark, database)}`.`{table}`"
+    current = spark.catalog.currentDatabase()
+    if spark.catalog.tableExists(f"{current}.{table}"):
+        return spark.table(f"`{current}`.`{table}`")
+    name = f"`{use_database(spark, database)}`.`{table}`"
     if not spark.catalog.tableExists(f"{database}.{table}"):
         data = rows.orderBy(*order_by) if order_by else rows
         data.write.mode("ignore").saveAsTable(name)
@@ -47,12 +57,15 @@ def register_external_table(
     """Name an existing Parquet directory, then make it see every committed file.
 
     Registering again changes nothing; a name registered over another
-    folder is pointed at the new one.  Dropping the table leaves its files.
+    folder is pointed at the new one, whose old files stay.  A managed table
+    of that name owns its files, so it is left alone and an error is raised.
     """
     columns = f"({schema_ddl})" if schema_ddl else ""
     partitioned = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
     current = table_location(spark, name)
     if current is not None and current.rstrip("/") != _qualified(spark, path):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; drop or rename it before registering a folder by that name")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} {columns} USING PARQUET {partitioned} LOCATION '{path}'"

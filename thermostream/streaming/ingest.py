@@ -110,8 +110,3 @@ def quarantine_rows(quarantine_table: DataFrame) -> DataFrame:
     return quarantine_table.select(
         "sequence_number", "partition_id", "enqueued_time", "partition_key", "body", "payload", "json"
     )
-
-
-def with_batch_ids(df: DataFrame) -> DataFrame:
-    """Stored rows with their micro-batch id as a number."""
-    return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
