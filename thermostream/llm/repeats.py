@@ -30,6 +30,7 @@ NAME_BYTES = 16
 # Names that more texts have than this are compared by shuffling strings, not inside one task.
 COMMON_NAME = 20_000
 TOGETHER = 20_000
+TEXTS_AT_ONCE = 250
 CODES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -88,7 +89,8 @@ def _surroundings(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes around the sampled positions with given names, and all places where a text has them."""
-        for batch in batches:
+        parts = (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in parts:
             rows = []
             for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = np.frombuffer(text.as_buffer(), np.uint8)

@@ -8,6 +8,9 @@ from thermostream.session import new_work_dir
 
 # Drops a query's shuffle files when it ends, so disk use peaks at one step, not at their sum.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows sent to Python at a time: texts can be long, and a worker holds a batch in several forms.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_TOGETHER = 1000
 
 
 class Scratch:
@@ -16,10 +19,13 @@ class Scratch:
     ``keep`` writes a frame and reads it back: the lineage ends there, lost executors
     repeat only the current step, and both sides of a later join are plain scans whose
     skewed partitions adaptive execution can split.  ``drop`` removes such a table.
+    Lowers the session's Arrow batches to ``TEXTS_TOGETHER`` rows.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
+        if not 0 < int(spark.conf.get(BATCH_ROWS)) <= TEXTS_TOGETHER:
+            spark.conf.set(BATCH_ROWS, str(TEXTS_TOGETHER))
         self.root = new_work_dir(spark, name)
         self._made: list[tuple[DataFrame, str]] = []
 

@@ -30,7 +30,7 @@ from thermostream.llm.signature_tree import SignatureTree, Threshold
 from thermostream.llm.words import mix, shingles, word_hashes
 
 TREE_MEMBERS = 64
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 512
 LEVEL_SEEDS = 8
 
 
