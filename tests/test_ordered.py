@@ -5,6 +5,7 @@ import math
 import brute as B
 import pytest
 from compare import assert_same_rows, rows_of
+from pyspark.sql import functions as F
 
 from thermostream.operators import alarms, ordered
 from thermostream.sources.tables import Telemetry
@@ -60,6 +61,18 @@ def test_ewma(spark, data_dir, brute, ranges):
     assert_same_rows(rows_of(df), expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("ranges", [1, 8, 64])
+def test_ewma_keeps_infinite_readings(spark, ranges):
+    rows = spark.range(40_000).selectExpr(
+        "1 as deviceId",
+        "timestamp_seconds(id) as timestamp",
+        "case id when 5 then double('Infinity') when 30000 then double('-Infinity') else 20.0 end as temperature",
+    )
+    kind = "case when isnan(smoothed) then 'nan' when smoothed = double('Infinity') then 'infinite' when smoothed is not null then 'finite' end"
+    found = ordered.ewma(rows, ranges=ranges).groupBy(F.expr(kind).alias("kind")).count().collect()
+    assert {row["kind"]: row["count"] for row in found} == {"finite": 5, "infinite": 29_995, "nan": 10_000}
+
+
 @pytest.mark.parametrize("ranges", RANGES)
 def test_device_outages(spark, data_dir, brute, ranges):
     rows = [r for r in brute.bronze if r["dev"] is not None and r["ts"] is not None]

@@ -22,13 +22,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostream.operators.stats import seconds_between
 from thermostream.session import work_root
 
+# Weights of old readings never reach zero, so an infinite reading stays infinite.
+SMALLEST_WEIGHT = float(np.finfo(np.float64).tiny)
+
 
 def _ranged(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None
@@ -158,6 +161,9 @@ def ewma(bronze: DataFrame, alpha: float = 0.2, ranges: int | None = None) -> Da
     3. Readings, hash-partitioned by (device, bucket) and sorted, run the
        exact recurrence from that entering value in one sequential pass per
        task partition, without a Python call per group.
+
+    From an infinite reading on, a device's values are infinite; after one of the other
+    sign they are NaN.
     """
     keys, order = ["deviceId"], ["timestamp", "temperature"]
     decay = 1.0 - alpha
@@ -165,11 +171,12 @@ def ewma(bronze: DataFrame, alpha: float = 0.2, ranges: int | None = None) -> Da
     from_end = F.row_number().over(
         Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order])
     ) - 1
+    weight = F.greatest(F.lit(alpha) * F.pow(F.lit(decay), F.col("_from_end")), F.lit(SMALLEST_WEIGHT))
     summary = (
         b.withColumn("_from_end", from_end)
         .groupBy(*keys, "_bucket")
         .agg(
-            F.sum(F.lit(alpha) * F.pow(F.lit(decay), F.col("_from_end")) * F.col("temperature")).alias("_local"),
+            F.sum(weight * F.col("temperature")).alias("_local"),
             F.count(F.lit(1)).alias("_m"),
             F.min(F.struct(*order)).alias("_first"),
         )
@@ -178,66 +185,51 @@ def ewma(bronze: DataFrame, alpha: float = 0.2, ranges: int | None = None) -> Da
 
     def carry(batches):
         device, s = None, 0.0
-        for pdf in batches:
-            devices = pdf["deviceId"].to_numpy()
-            local = pdf["_local"].to_numpy(dtype="float64")
-            lengths = pdf["_m"].to_numpy()
-            firsts = pdf["_first_temperature"].to_numpy(dtype="float64")
-            carried = np.empty(len(pdf))
-            first_bucket = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
+        for batch in batches:
+            devices, local, lengths, firsts = (
+                batch[name].to_pylist() for name in ("deviceId", "_local", "_m", "_first_temperature")
+            )
+            carried = np.empty(len(devices))
+            first_bucket = np.zeros(len(devices), dtype=bool)
+            for i in range(len(devices)):
                 if devices[i] != device:
                     device, s = devices[i], firsts[i]
                     first_bucket[i] = True
                 carried[i] = s
-                s = local[i] + decay ** int(lengths[i]) * s
-            yield pd.DataFrame(
-                {
-                    "deviceId": devices,
-                    "_bucket": pdf["_bucket"].to_numpy(),
-                    "_carry_in": carried,
-                    "_first_bucket": first_bucket,
-                }
+                s = local[i] + max(decay ** lengths[i], SMALLEST_WEIGHT) * s
+            yield pa.RecordBatch.from_arrays(
+                [batch["deviceId"], batch["_bucket"], pa.array(carried), pa.array(first_bucket)],
+                ["deviceId", "_bucket", "_carry_in", "_first_bucket"],
             )
 
     carries = (
         summary.repartition("deviceId")
         .sortWithinPartitions("deviceId", "_bucket")
-        .mapInPandas(carry, "deviceId int, _bucket bigint, _carry_in double, _first_bucket boolean")
+        .mapInArrow(carry, "deviceId int, _bucket bigint, _carry_in double, _first_bucket boolean")
     )
 
     def smooth(batches):
         key, s = None, 0.0
-        for pdf in batches:
-            devices = pdf["deviceId"].to_numpy()
-            buckets = pdf["_bucket"].to_numpy()
-            x = pdf["temperature"].to_numpy(dtype="float64")
-            carry_in = pdf["_carry_in"].to_numpy(dtype="float64")
-            first = pdf["_first_bucket"].to_numpy()
-            out = np.empty(len(x))
-            for i in range(len(x)):
-                if (devices[i], buckets[i]) != key:
-                    key = (devices[i], buckets[i])
-                    if first[i]:
-                        s = out[i] = x[i]
-                        continue
-                    s = carry_in[i]
-                s = alpha * x[i] + decay * s
-                out[i] = s
-            yield pd.DataFrame(
-                {
-                    "deviceId": devices,
-                    "timestamp": pdf["timestamp"],
-                    "temperature": x,
-                    "smoothed": out,
-                }
+        for batch in batches:
+            out = []
+            columns = ("deviceId", "_bucket", "temperature", "_carry_in", "_first_bucket")
+            for device, bucket, x, carry_in, first in zip(*(batch[name].to_pylist() for name in columns)):
+                if (device, bucket) == key:
+                    s = alpha * x + decay * s
+                else:
+                    key = (device, bucket)
+                    s = x if first else alpha * x + decay * carry_in
+                out.append(s)
+            yield pa.RecordBatch.from_arrays(
+                [batch["deviceId"], batch["timestamp"], batch["temperature"], pa.array(out, pa.float64())],
+                ["deviceId", "timestamp", "temperature", "smoothed"],
             )
 
     return (
         b.join(_per_bucket(carries), ["deviceId", "_bucket"])
         .repartition("deviceId", "_bucket")
         .sortWithinPartitions("deviceId", "_bucket", *order)
-        .mapInPandas(smooth, "deviceId int, timestamp timestamp, temperature double, smoothed double")
+        .mapInArrow(smooth, "deviceId int, timestamp timestamp, temperature double, smoothed double")
     )
 
 
