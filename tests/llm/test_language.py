@@ -26,6 +26,15 @@ def test_held_out_accuracy(spark):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_long_texts_are_kept(spark):
+    known = [(n, speak(lang, 60, n), lang) for n in range(40) for lang in SYLLABLES]
+    dictionaries = fit_dictionaries(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(n, speak("aa", n, 5)) for n in (10_000, 500_000)], "doc_id long, text string")
+    short, long = identify_language(texts, dictionaries).orderBy("doc_id").collect()
+    assert (long.lang_pred, long.rejected) == ("aa", False)
+    assert long.score > 0.8 * short.score
+
+
 def test_texts_without_letters(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !? _"), (None, "ba")], "doc_id long, text string")
     out = {row.doc_id: (row.lang_pred, row.score, row.rejected) for row in identify_language(odd, {"aa": b"ba ke lo"}).collect()}

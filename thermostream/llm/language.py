@@ -2,7 +2,8 @@
 
 A text compresses best with a dictionary of its own language.  For every language a raw-content
 Zstandard dictionary is cut from a bounded random sample of labelled texts; a text gets the
-language whose dictionary makes it smallest.
+language whose dictionary makes it smallest.  Long texts are compressed in pieces that each start
+from the dictionary, since a text soon teaches the compressor more than any dictionary does.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ LETTERS = regex.compile(r"\p{L}+")
 SAMPLE_TEXTS = 200
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 6
+PIECE_BYTES = 1 << 12
 NARROW_MARGIN = 0.002
 
 
@@ -60,7 +62,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: f
     """Adds ``lang_pred``, ``score`` and ``rejected`` to ``docs``; only ``text`` is looked at.
 
     ``score`` is the share of bytes that the best dictionary saves against the second best, from
-    0 to 1, and 1 where there is one language only.  A text is rejected if the score is below
+    0 to 1, and 1 where there is one language only.  Beyond ``PIECE_BYTES`` it
+    doesn't shrink with the length of a text.  A text is rejected if the score is below
     ``narrow``.  Null texts and texts without letters get ``und``, score 0, and are rejected, as is
     every text when there are no dictionaries.  Equal sizes go to the language with more texts.
     Columns of ``docs`` with one of the three names are replaced.
@@ -83,7 +86,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: f
                 if not letters or not names:
                     found.append((UNDETERMINED, 0.0))
                     continue
-                sizes = [len(compressor.compress(letters)) for compressor in compressors]
+                pieces = [letters[begin : begin + PIECE_BYTES] for begin in range(0, len(letters), PIECE_BYTES)]
+                sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors]
                 best = min(sizes)
                 place = sizes.index(best)
                 second = min(sizes[:place] + sizes[place + 1 :], default=None)
