@@ -2,8 +2,9 @@
 
 Only terms within a band of inverse document frequency count.  The band's lexicon is thinned to
 several random subsets; a text has one hash for each, over its distinct terms in that subset.  Texts
-that differ in a few terms still agree in the subsets without these terms.  Uses built-in
-functions only.
+that differ in a few terms still agree in the subsets without these terms.  The subsets come in
+groups, each thinner than the one before, so that texts of any length have subsets with few of
+their terms.  Uses built-in functions only.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from thermostream.llm.scratch import Scratch
 
 LEAST_SHARE, MOST_SHARE = 0.002, 0.2
-SUBSETS = 24
+GROUPS = (24, 13, 13, 13)
+THINNER = 4
 TERMS_PER_SUBSET = 2.0
 GRAIN = 1_000_000
 
@@ -27,13 +29,15 @@ def fit_lexicon(
     docs: DataFrame,
     least_share: float = LEAST_SHARE,
     most_share: float = MOST_SHARE,
-    subsets: int = SUBSETS,
+    groups: tuple[int, ...] = GROUPS,
     terms_per_subset: float = TERMS_PER_SUBSET,
 ) -> DataFrame:
     """Terms in ``least_share`` to ``most_share`` of all texts, with the random subsets they belong to.
 
-    Has ``term``, ``code`` (a hash of it) and ``member`` (bit j: in subset j).  An average text has
-    about ``terms_per_subset`` terms in each subset.  The lexicon has at most as many terms as an
+    Has ``term``, ``code`` (a hash of it) and ``member`` (bit j: in subset j).  ``groups`` has the
+    number of subsets in each group, 63 in all at most.  An average text has about
+    ``terms_per_subset`` terms in each subset of the first group; each further group has a quarter
+    of the terms of the one before.  The lexicon has at most as many terms as an
     average text has different ones, divided by ``least_share``, whatever the size of the corpus, so
     it can be broadcast.
     """
@@ -42,21 +46,23 @@ def fit_lexicon(
     band = counts.where(F.col("count").between(least_share * texts, most_share * texts))
     band = Scratch(docs.sparkSession, "lexicon").keep(band)
     per_text = (band.agg(F.sum("count")).first()[0] or 0) / max(1, texts)
-    share = int(GRAIN * min(1.0, terms_per_subset / max(per_text, 1e-9)))
+    share = GRAIN * min(1.0, terms_per_subset / max(per_text, 1e-9))
+    shares = [int(share / THINNER**group) for group, subsets in enumerate(groups) for _ in range(subsets)]
     member = F.lit(0).cast("long")
-    for subset in range(subsets):
+    for subset, share in enumerate(shares):
         inside = F.pmod(F.xxhash64("term", F.lit(subset)), F.lit(GRAIN)) < share
         member = member.bitwiseOR(F.when(inside, F.lit(1 << subset)).otherwise(F.lit(0)).cast("long"))
     return band.select("term", F.xxhash64("term").alias("code"), member.alias("member")).where("member <> 0")
 
 
-def fingerprints(texts: DataFrame, lexicon: DataFrame, subsets: int = SUBSETS) -> DataFrame:
+def fingerprints(texts: DataFrame, lexicon: DataFrame, groups: tuple[int, ...] = GROUPS) -> DataFrame:
     """``texts`` with a ``fingerprint`` in place of ``text``: eight hexadecimal digits for each subset.
 
     Equal texts have equal fingerprints.  A subset without any term of the text gives zeros; a text
     without any term of the lexicon gets hashes of the whole text instead.  Null counts as empty.
     The other columns must be of kinds that can be grouped by.  An existing ``fingerprint`` is replaced.
     """
+    subsets = sum(groups)
     own = [name for name in texts.columns if name not in ("text", "fingerprint")]
     keys = [*own, "__row", "__whole"]
     terms = texts.withColumns(
@@ -77,10 +83,21 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, subsets: int = SUBSETS) -
     return found.select(*own, F.concat(*digits).alias("fingerprint"))
 
 
-def likeness(a: Column, b: Column, subsets: int = SUBSETS) -> Column:
-    """Share of subsets in which two fingerprints agree, among those in which either text has terms."""
-    parts = [(F.substring(a, 8 * n + 1, 8), F.substring(b, 8 * n + 1, 8)) for n in range(subsets)]
+def likeness(a: Column, b: Column, groups: tuple[int, ...] = GROUPS) -> Column:
+    """Share of subsets in which two fingerprints agree, among those in which either text has terms.
+
+    Only the subsets that suit the texts' number of terms count: the thinnest group in which either
+    text has terms in three of four subsets, or else the first group, and the next thinner one.
+    """
     empty = F.lit("00000000")
-    used = sum(((x != empty) | (y != empty)).cast("int") for x, y in parts)
-    equal = sum(((x != empty) & (x == y)).cast("int") for x, y in parts)
-    return F.when(used == 0, F.lit(1.0)).otherwise(equal / F.greatest(used, F.lit(1)))
+    used, equal, begin = [], [], 0
+    for subsets in groups:
+        parts = [(F.substring(a, 8 * n + 1, 8), F.substring(b, 8 * n + 1, 8)) for n in range(begin, begin + subsets)]
+        used.append(sum(((x != empty) | (y != empty)).cast("int") for x, y in parts))
+        equal.append(sum(((x != empty) & (x == y)).cast("int") for x, y in parts))
+        begin += subsets
+    shares = [sum(equal[n : n + 2]) / F.greatest(sum(used[n : n + 2]), F.lit(1)) for n in range(len(groups))]
+    found = F.when(sum(used) == 0, F.lit(1.0))
+    for n in range(len(groups) - 1, 0, -1):
+        found = found.when(4 * used[n] >= 3 * groups[n], shares[n])
+    return found.otherwise(shares[0])
