@@ -38,6 +38,15 @@ def test_probabilities_after_each_context_add_up_to_one():
         assert sums == pytest.approx(1 - 0.5 / trie.total, abs=0.03)
 
 
+def test_ngrams_seen_once_count(spark, prose):
+    rows = [(n, prose(50, n), True) for n in range(20)] + [(50, "one rare phrase", True)]
+    rows += [(60, "one rare phrase", False), (61, "rare one phrase", False)]
+    out = score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"))
+    same, other = out.where("doc_id >= 60").orderBy("doc_id").collect()
+    assert same.base_score == pytest.approx(other.base_score)
+    assert same.score > other.score + 1
+
+
 def test_scores(spark, prose):
     phrases = [prose(6, n) for n in range(40)]
     texts = [" ".join(phrases[(n * k * k + k) % 40] for k in range(1 + n % 9)) for n in range(240)]

@@ -1,31 +1,32 @@
 """Scores texts with an n-gram language model trained on the corpus.
 
-Words are counted over all training texts.  Those with at least a given share of all tokens go
-into a trie (see ``ngram_trie``) with the longer n-grams that reach the same share, so the trie
-has at most 1 / share entries per level however large the corpus is.  All other words keep their
+All words and n-grams of the training texts are counted and go into a trie (see ``ngram_trie``),
+which grows with the corpus.  Tasks make it in parts and read it from files in the shared folder.
+A caller can leave out n-grams below a given share of all tokens; the words among them keep their
 exact counts in a table, which the texts that have them are joined with.
 """
 
 from __future__ import annotations
 
-import io
+import os
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from thermostream.llm.language import fold
-from thermostream.llm.ngram_trie import EliasFano, NgramTrie
+from thermostream.llm.ngram_trie import EliasFano, NgramTrie, Parts
 from thermostream.llm.scratch import Scratch
 from thermostream.llm.words import word_hashes
 
 ORDER = 3
-SMALLEST_SHARE = 2e-7
 END = np.uint64(0x5EED0E4D)
 TOKENS_TOGETHER = 1 << 17
+# What each 16-bit code of a half-precision number stands for.
+HALVES = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(float)
 
 
 def _tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -41,32 +42,128 @@ def _tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class SharedTrie:
-    """A trie whose arrays every executor maps from its own copy of files in the shared folder."""
-
-    def __init__(self, spark: SparkSession, trie: NgramTrie, folder: str):
-        self.total, self.names, self.widths = trie.total, {}, [level.width for level in trie.levels]
-        arrays = {"words": trie.words, "counts": trie.counts}
-        for n, level in enumerate(trie.levels):
-            arrays |= {f"{name}{n}": getattr(level, name) for name in EliasFano.ARRAYS}
-            for kind, (codes, values) in (("score", trie.scores[n]), ("weight", trie.weights[n])):
-                arrays |= {f"{kind}-codes{n}": codes, f"{kind}-values{n}": values}
-        for key, array in arrays.items():
-            self.names[key] = f"{uuid.uuid4().hex}.npy"
-            data = io.BytesIO()
-            np.save(data, array)
-            path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{self.names[key]}")
-            stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-            stream.write(data.getvalue())
+    """A trie in files of the shared folder, which tasks map into memory.
+
+    Tasks make its levels in parts; only one part at a time passes through the driver, which
+    appends it to the files.  Where the folder is not in a mounted file system, every executor
+    gets a copy of the files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, total: float):
+        self.spark, self.folder, self.total = spark, folder, total
+        self.files: dict[str, tuple[str, bool]] = {}
+        self.levels: list[tuple[int, list[tuple[int, ...]]]] = []
+        self.size = self.longest = 0
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"spark": None}
+
+    def _append(self, parts: Iterator[Row], names: list[str], level: int) -> None:
+        streams = {}
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{uuid.uuid4().hex}.bin")
+            system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            streams[name] = path, system.getUri().getScheme() == "file", system.create(path)
+        for part in parts:
+            for name in names:
+                streams[name][2].write(part[name])
+        for name, (path, mounted, stream) in streams.items():
             stream.close()
-            spark.sparkContext.addFile(path.toString())
+            if not mounted:
+                self.spark.sparkContext.addFile(path.toString())
+            self.files[f"{name}{level}"] = (path.toUri().getPath() if mounted else path.getName()), mounted
+
+    def add_words(self, words: DataFrame) -> None:
+        """Adds the first level from the words' hashes and counts."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = list(batches)
+            if found:
+                table = pa.Table.from_batches(found)
+                data = [pa.array([column.to_numpy().tobytes()], pa.binary()) for column in table.columns]
+                yield pa.RecordBatch.from_arrays([pa.array([table.num_rows]), *data], ["size", "words", "counts"])
+
+        def parts() -> Iterator[Row]:
+            unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))
+            for part in words.orderBy(unsigned).mapInArrow(pack, "size long, words binary, counts binary").toLocalIterator():
+                self.size += part["size"]
+                yield part
+            if not self.size:
+                self.size = 1
+                yield Row(words=END.tobytes(), counts=bytes(8))
+
+        self._append(parts(), ["words", "counts"], 0)
+        self.longest = self.size
+
+    def add_level(self, counts: DataFrame, scratch: Scratch, longest: bool) -> None:
+        """Adds n-grams one word longer from their keys and counts, in parts by context.
+
+        Drops ``counts``.  The ``longest`` n-grams go without what only a further level needs.
+        """
+        contexts, size = self.longest, self.size
+        step = max(1, -(-contexts // int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+
+        def make(key: tuple, table: pa.Table) -> pa.Table:
+            trie, first = self.open(), key[0].as_py() * step
+            keys, seen = table["key"].to_numpy(), table["n"].to_numpy()
+            order = np.argsort(keys)
+            order = order[seen[order] > 0]
+            keys, seen = keys[order], seen[order]
+            here = min(step, contexts - first)
+            found, shorter, rest = trie.weigh(keys, seen, first, here)
+            code = EliasFano.encode(keys - first * size, here * size)
+            arrays = {name: getattr(code, name) for name in EliasFano.ARRAYS} | {
+                "score": np.log10(found).astype(np.float16),
+                "weight": np.log10(rest).astype(np.float16),
+                "seen": seen,
+                "shorter": shorter,
+                "found": found.astype(np.float32),
+            }
+            about = {"part": key[0].as_py(), "size": len(keys), "width": code.width} | {f"n_{name}": len(arrays[name]) for name in EliasFano.ARRAYS}
+            return pa.Table.from_pylist([about | {name: arrays[name].tobytes() for name in names}])
+
+        numbers = ["part", "size", "width", *[f"n_{name}" for name in EliasFano.ARRAYS]]
+        names = [*EliasFano.ARRAYS, "score", "weight", *([] if longest else ["seen", "shorter", "found"])]
+        # A part without n-grams still has contexts, so each part gets a row that counts nothing.
+        empty = self.spark.range(-(-contexts // step)).select((F.col("id") * step * size).alias("key"), F.lit(0).cast("long").alias("n"))
+        made = scratch.keep(
+            counts.unionByName(empty)
+            .groupBy(F.expr(f"key div {step * size}").alias("part"))
+            .applyInArrow(make, ", ".join([f"{name} long" for name in numbers] + [f"{name} binary" for name in names]))
+        )
+        scratch.drop(counts)
+        about = []
+
+        def parts() -> Iterator[Row]:
+            for part in made.orderBy("part").toLocalIterator():
+                about.append(tuple(part[name] for name in numbers[1:]))
+                yield part
+
+        self._append(parts(), names, len(self.levels) + 1)
+        self.levels.append((step * size, about))
+        self.longest = sum(part[0] for part in about)
+        scratch.drop(made)
 
     def open(self) -> NgramTrie:
-        get = lambda key: np.load(SparkFiles.get(self.names[key]), mmap_mode="r")
-        trie = NgramTrie(get("words"), get("counts"), self.total, END)
-        for n, width in enumerate(self.widths):
-            trie.levels.append(EliasFano(width, *[get(f"{name}{n}") for name in EliasFano.ARRAYS]))
-            trie.scores.append((get(f"score-codes{n}"), get(f"score-values{n}")))
-            trie.weights.append((get(f"weight-codes{n}"), get(f"weight-values{n}")))
+        def get(name: str, kind: type) -> np.ndarray:
+            path, mounted = self.files[name]
+            path = path if mounted else SparkFiles.get(path)
+            return np.asarray(np.memmap(path, kind, "r")) if os.path.getsize(path) else np.empty(0, kind)
+
+        trie = NgramTrie(get("words0", np.uint64), get("counts0", np.int64), self.total, END)
+        for level, (span, about) in enumerate(self.levels, 1):
+            data = [get(f"{name}{level}", kind) for name, kind in zip(EliasFano.ARRAYS, (np.uint64, np.uint64, np.int64))]
+            ends = np.cumsum([part[2:] for part in about], axis=0)
+            codes = [
+                EliasFano(part[1], *[array[end - count : end] for array, end, count in zip(data, row, part[2:])])
+                for part, row in zip(about, ends)
+            ]
+            trie.levels.append(Parts(np.arange(len(about)) * span, [part[0] for part in about], codes))
+            trie.scores.append((get(f"score{level}", np.uint16), HALVES))
+            trie.weights.append((get(f"weight{level}", np.uint16), HALVES))
+            if f"seen{level}" in self.files:
+                trie._context_counts, trie._suffixes = get(f"seen{level}", np.int64), get(f"shorter{level}", np.int64)
+                trie._probabilities = get(f"found{level}", np.float32)
         return trie
 
 
@@ -83,13 +180,8 @@ def _count(docs: DataFrame, shared: SharedTrie | None) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _collect(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("n") >= float(least)).toArrow()
-    return table["key"].to_numpy(), table["n"].to_numpy()
-
-
 def score_texts(
-    docs: DataFrame, training: Column, order: int = ORDER, smallest_share: float = SMALLEST_SHARE
+    docs: DataFrame, training: Column, order: int = ORDER, smallest_share: float = 0.0
 ) -> DataFrame:
     """Log-probability of every whole text, under a model of the texts where ``training`` holds.
 
@@ -97,7 +189,7 @@ def score_texts(
         docs: has ``doc_id`` and ``text``; other columns only serve ``training``.
         training: condition on the rows of ``docs``; null counts as false.
         order: the most words in an n-gram.
-        smallest_share: of all training tokens, below which an n-gram isn't kept in the trie.
+        smallest_share: of all training tokens, below which an n-gram isn't kept in the trie; 0 keeps all.
 
     A text is its lower-cased words and one end mark, which a null or empty text has as well.
     Returns one row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -111,17 +203,11 @@ def score_texts(
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + 0.5 * (distinct + 1)
     least = smallest_share * tokens
-    keys, counts = _collect(words, least)
-    if not len(keys):
-        keys, counts = END.reshape(1).view(np.int64), np.zeros(1, np.int64)
-    by_hash = np.argsort(keys.view(np.uint64))
-    trie = NgramTrie(keys.view(np.uint64)[by_hash], counts[by_hash], total, END)
-    shared = SharedTrie(spark, trie, scratch.root)
-    for _ in range(order - 1):
-        keys, counts = _collect(_count(texts, shared), max(2, least))
-        by_key = np.argsort(keys)
-        trie.add_level(keys[by_key], counts[by_key])
-        shared = SharedTrie(spark, trie, scratch.root)
+    shared = SharedTrie(spark, scratch.root, total)
+    shared.add_words(words.where(F.col("n") >= least))
+    for length in range(2, order + 1):
+        counts = scratch.keep(_count(texts, shared).where(F.col("n") >= least))
+        shared.add_level(counts, scratch, length == order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.open()

@@ -75,6 +75,25 @@ class EliasFano:
         return np.where(found & (self._lows(np.where(found, low, 0)) == wanted), low, -1)
 
 
+class Parts:
+    """Strictly increasing whole numbers in several Elias-Fano codes, each for those from its bound on."""
+
+    def __init__(self, bounds: np.ndarray, counts: list[int], codes: list[EliasFano]):
+        self.bounds, self.codes, self.starts = bounds, codes, np.cumsum([0, *counts])
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value among those of all parts, or -1."""
+        part = np.searchsorted(self.bounds, values, side="right") - 1
+        by_part = np.argsort(part, kind="stable")
+        found = np.full(len(values), -1)
+        for here in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
+            if len(here):
+                each = part[here[0]]
+                place = self.codes[each].find(values[here] - self.bounds[each])
+                found[here] = np.where(place >= 0, place + self.starts[each], -1)
+        return found
+
+
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One byte per value and the 256 values they stand for: the means of equal shares."""
     order = np.argsort(values, kind="stable")
@@ -98,7 +117,7 @@ class NgramTrie:
     counts: np.ndarray
     total: float
     end: np.uint64 = np.uint64(0)
-    levels: list[EliasFano] = field(default_factory=list)
+    levels: list[EliasFano | Parts] = field(default_factory=list)
     scores: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     weights: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     _context_counts: np.ndarray | None = None
@@ -133,26 +152,34 @@ class NgramTrie:
         known = (context >= 0) & (places[0] >= 0)
         return context[known] * len(self.words) + places[0][known]
 
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Adds the n-grams with the given sorted keys: discounted shares, the rest left to shorter ones."""
+    def weigh(
+        self, keys: np.ndarray, counts: np.ndarray, first: int, contexts: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Discounted shares of all n-grams after some contexts, the rest left to shorter ones.
+
+        ``keys`` are theirs, ``first`` is the place of the first context.  Returns the n-grams'
+        probabilities, the places of those without their first word, and each context's rest.
+        """
         size = len(self.words)
         context, last = keys // size, keys % size
         if self.levels:
             shorter = self.levels[-1].find(self._suffixes[context] * size + last)
             lower = self._probabilities[shorter]
         else:
-            self._context_counts = self.counts
             shorter = last
             lower = (self.counts[last] + 0.5) / self.total
-        share = (counts - DISCOUNT) / self._context_counts[context]
-        rest = 1 - np.bincount(context, weights=share, minlength=len(self._context_counts))
-        rest = np.clip(rest, 1e-6, 1)
-        self._probabilities = share + rest[context] * lower
+        share = (counts - DISCOUNT) / (self._context_counts if self.levels else self.counts)[context]
+        rest = np.clip(1 - np.bincount(context - first, weights=share, minlength=contexts), 1e-6, 1)
+        return share + rest[context - first] * lower, shorter, rest
+
+    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Adds the n-grams with the given sorted keys."""
+        contexts = len(self._context_counts if self.levels else self.counts)
+        self._probabilities, self._suffixes, rest = self.weigh(keys, counts, 0, contexts)
         self._context_counts = counts
-        self._suffixes = shorter
         self.weights.append(quantise(np.log10(rest)))
         self.scores.append(quantise(np.log10(self._probabilities)))
-        self.levels.append(EliasFano.encode(keys, len(rest) * size))
+        self.levels.append(EliasFano.encode(keys, contexts * len(self.words)))
 
     def score(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each word after those before it, and its place at the first level.
