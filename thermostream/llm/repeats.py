@@ -1,14 +1,12 @@
 """Removes long strings that an earlier document already has.
 
-Sorting every suffix of a large corpus moves each byte many times.  As in suffix sorting with a
-difference cover, only sampled suffixes are sorted, chosen so that two equal strings of the
-length looked for have a sampled suffix at the same distance from their start.  Here content
-chooses them, which takes one in eighteen: in each such string, the position whose 16 bytes have
-the smallest hash.
-
-1. Sampled positions are named by their 16 bytes and sorted by name.  Names in one text only end here.
-2. Those left are sorted with the bytes around them.  The suffixes that weren't sampled are merged
-   through the sampled one they lead to, and equal neighbours show the strings that repeat.
+Sorting every suffix of a large corpus moves each byte many times.  Hashes of sampled strings
+replace that sorting altogether.  Content chooses the samples, one position in eighteen: in each
+string of the length looked for, the one whose 16 bytes have the smallest hash.  So two equal
+strings have a sample at the same distance from their start.
+
+1. Samples are grouped by the hash of their 16 bytes.  Those in one text only end here.
+2. For those left, the hashes of the strings around them are compared; equal ones repeat.
 """
 
 from __future__ import annotations
