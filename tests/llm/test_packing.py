@@ -10,6 +10,7 @@ from thermostream.llm.packing import BestFit, pack_documents
 def test_every_token_has_one_place(spark, prose):
     texts = [prose(n * 37 % 900, n) for n in range(80)]
     texts += [None, "", "a <|endoftext|> b", "Ärger\u3000 \r\n\t 12'll x", "x" * 40_000, "word " * 9000, "same", "same"]
+    texts += ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000]
     rows = [(n, text, "x") for n, text in enumerate(texts)]
     out = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(2)).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Tokenizer
 
 # Splits a text into the units that are encoded one by one; belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +30,27 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(path: str, text: str, special: bool = True) -> np.ndarray:
+    """Token ids of a text of any kind; without ``special``, ``<|endoftext|>`` is ordinary text.
+
+    The fast encoder refuses texts with about a million white-space characters in a row.  Those go
+    to the tokenizers library, which reads the same vocabulary from the .json file beside ``path``.
+    """
+    try:
+        return load_encoder(path).encode_to_numpy(
+            text, allowed_special="all" if special else set(), disallowed_special=()
+        )
+    except ValueError:
+        tokenizer = load_tokenizer(os.path.splitext(path)[0] + ".json")
+        tokenizer.encode_special_tokens = not special
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 class BestFit:
     """Online best-fit packing with a bounded number of open bins.
 
@@ -67,13 +89,12 @@ class BestFit:
 
 def _pack(encoder_path: str, end_id: int, capacity: int, open_bins: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(encoder_path)
         packer = BestFit(capacity, open_bins)
         base = TaskContext.get().partitionId() << 40
         for batch in batches:
             pieces = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.append(encode(encoder_path, text or ""), end_id).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 pieces += [(row, piece, ids, *cut) for piece, cut in enumerate(zip(cuts, cuts[1:]))]
             pieces.sort(key=lambda piece: piece[3] - piece[4])
@@ -109,7 +130,8 @@ def pack_documents(
 
     Args:
         docs: has ``doc_id`` and ``text``; other columns are ignored.
-        encoder_path: file of BPE ranks, by default ``byte_bpe_50k.tiktoken`` in $TOKENIZER_DIR.
+        encoder_path: file of BPE ranks, by default ``byte_bpe_50k.tiktoken`` in $TOKENIZER_DIR,
+            with the same vocabulary in a .json file beside it.
         end_id: token appended to each document, so a null or empty text is one token.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
