@@ -7,7 +7,7 @@ import brute as B
 from compare import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
-from thermostream.functions.messages import decode_messages, parse_reading
+from thermostream.functions.messages import decode_messages, parse_reading, repair_reading
 from thermostream.plans import batch
 
 
@@ -55,11 +55,16 @@ def test_parse_cases(spark):
         ('{%s, "deviceId": 1, "temperature": 15.5}{"a": 1}' % t, (False, None, None)),
         ('{%s, "deviceId": 1, "temperature": 15.5},{"a": 1}' % t, (False, None, None)),
         ('{%s, "deviceId": 1, "temperature": 15.5}]' % t, (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": 15.5}],[{"a": 1}' % t, (False, None, None)),
+        ('{%s, "deviceId": 1, "temperature": 15.5} x }' % t, (False, None, None)),
         ("{'deviceId': 1, 'temperature': 15.5}", (False, None, None)),
         ("[1]", (False, None, None)),
         ('{%s, "deviceId": 1, "temperature": "-Infinity"}' % t, (True, 1, -math.inf)),
         ('{%s, "deviceId": 1, "temperature": Infinity}' % t, (True, 1, None)),
         ('{%s, "deviceId": 1, "temperature": "+Infinity"}' % t, (True, 1, None)),
+        ('{%s, "deviceId": 1, "temperature": 1e999}' % t, (True, 1, None)),
+        ('{%s, "deviceId": 1, "temperature": Infinity, "x": {"temperature": "Infinity"}}' % t, (True, 1, None)),
+        ('{%s, "deviceId": 1, "temperature": "+Infinity", "x": {"temperature": "Infinity"}}' % t, (True, 1, None)),
         ("﻿{%s, \"deviceId\": 1, \"temperature\": 15.5}" % t, (False, None, None)),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "p string").select(
@@ -81,6 +86,35 @@ def test_parse_cases(spark):
         assert r.j is None or (r.j.timestamp, r.j.deviceId, r.j.temperature) == (None, None, None)
 
 
+def test_repair_cases(spark):
+    # Made-up message bodies with the faults that repair looks for.
+    cases = {
+        '{"deviceId": 1, "temperature": "21.4"}': 21.4,
+        '\ufeff{"deviceId": 1, "temperature": "-2e1"}': -20.0,
+        '\ufeff{"deviceId": 1, "temperature": 21.4}': 21.4,
+        '\ufeff{"deviceId": 1, "temperature": "Infinity"}': math.inf,
+        '\ufeff{"deviceId": 1, "temperature": Infinity}': None,
+        '\ufeff\ufeff{"deviceId": 1, "temperature": 21.4}': None,
+        ' \ufeff{"deviceId": 1, "temperature": 21.4}': None,
+        '{"deviceId": 1, "temperature": " 21.4"}': None,
+        '{"deviceId": 1, "temperature": "21.4\\n"}': None,
+        '{"deviceId": 1, "temperature": "1e999"}': None,
+        '{"deviceId": 1, "temperature": "021"}': None,
+        '{"deviceId": 1, "temperature": "+21"}': None,
+        '{"deviceId": 1, "temperature": "21."}': None,
+        '{"deviceId": 1, "temperature": "21d"}': None,
+        '{"deviceId": 1, "temperature": [21.4]}': None,
+        '{"deviceId": 1, "temperature": "ERROR"}': None,
+        '{"deviceId": 1, "temperature": "21.4"}],[{"a": 1}': None,
+        '{"deviceId": 1, "temperature": "21.4"': None,
+        "not json": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(text,) for text in cases], "p string")
+    found = df.select("p", repair_reading(F.col("p"))["temperature"].alias("t")).collect()
+    assert {row.p: row.t for row in found} == cases
+
+
 def test_encode_round_trip(spark, data_dir, brute):
     encoded = batch.encode_readings(spark, data_dir)
     back = decode_messages(encoded.withColumnRenamed("body", "body")).select(

@@ -50,22 +50,42 @@ def parse_event_time(text: Column) -> Column:
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
+def parse_whole(payload: Column, schema: str | StructType, field: str) -> Column:
+    """The payload parsed as the first element of a list, before a seal of its own.
+
+    A payload that is cut off, or followed by anything but white space, spoils the list or shifts the
+    seal, a hash of the payload in ``field`` of the second element.
+    """
+    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{field}":"'), _seal(payload), F.lit('"}]'))
+    return F.from_json(listed, schema, _JSON_OPTIONS)
+
+
 def _wires(payload: Column) -> Column:
-    """The payload parsed as the only element of a list, so that text after the object is noticed."""
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(_WIRE), _JSON_OPTIONS)
+    return parse_whole(payload, ArrayType(_WIRE), "timestamp")
+
+
+def _quoted_infinity(payload: Column) -> Column:
+    """Whether the temperature is one of the two texts for infinite values (not a bare word or 1e999)."""
+    value = F.from_json(payload, "temperature variant", _JSON_OPTIONS)["temperature"]
+    text = F.try_variant_get(value, "$", "string").isin("Infinity", "-Infinity")
+    return (F.schema_of_variant(value) == "STRING") & text
 
 
 def _reading_of(payload: Column, wires: Column) -> Column:
-    whole = (F.size(wires) == 1) & payload.rlike(r"\}\s*$")
-    wire = F.when(whole, F.get(wires, F.lit(0)))
+    wire = F.when(F.get(wires, F.lit(1))["timestamp"] == _seal(payload), F.get(wires, F.lit(0)))
     endless = F.abs(wire["temperature"]) == F.lit(float("inf"))
-    quoted = payload.rlike(r'"temperature"\s*:\s*"-?Infinity"')
     return F.when(
         payload.isNotNull(),
         F.struct(
             parse_event_time(wire["timestamp"]).alias("timestamp"),
             wire["deviceId"].alias("deviceId"),
-            F.when(~endless | quoted, wire["temperature"]).alias("temperature"),
+            F.when(~endless, wire["temperature"])
+            .when(_quoted_infinity(payload), wire["temperature"])
+            .alias("temperature"),
         ),
     )
 
@@ -79,6 +99,25 @@ def parse_reading(payload: Column) -> Column:
     return _reading_of(payload, _wires(payload))
 
 
+# A whole text that is one JSON number.
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def repair_reading(payload: Column) -> Column:
+    """The reading of a badly formatted payload, like ``parse_reading``.
+
+    A byte order mark at the start is dropped, and a temperature sent as text counts if the whole text
+    is one finite JSON number.
+    """
+    bare = F.regexp_replace(payload, "^\ufeff", "")
+    reading = parse_reading(bare)
+    texts = parse_whole(bare, "array<struct<temperature: string, seal: string>>", "seal")
+    text = F.when(F.get(texts, F.lit(1))["seal"] == _seal(bare), F.get(texts, F.lit(0))["temperature"])
+    number = F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    finite = F.when(F.abs(number) < F.lit(float("inf")), number)
+    return reading.withField("temperature", F.coalesce(reading["temperature"], finite))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``payload`` (body text) and ``json`` (parsed reading) to envelopes.
 
