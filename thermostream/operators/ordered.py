@@ -89,6 +89,32 @@ def with_previous(
     )
 
 
+def with_position(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None
+) -> DataFrame:
+    """Add ``_position``, a row's place (from 1) among those of its key, and ``_total``, their number.
+
+    ``order`` should leave no ties.  Adds ``_bucket`` as well.
+    """
+    keys = list(keys)
+    b = _ranged(df, keys, order, ranges)
+    sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys,
+        "_bucket",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+        F.sum("_size").over(whole).alias("_total"),
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return (
+        b.join(_per_bucket(offsets), [*keys, "_bucket"])
+        .withColumn("_position", F.col("_before") + F.row_number().over(within))
+        .drop("_before")
+    )
+
+
 def _valid_readings(bronze: DataFrame) -> DataFrame:
     t = F.col("temperature")
     return bronze.where(

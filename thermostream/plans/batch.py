@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from thermostream.functions.limits import acceptance_limits as limits_of_types
 from thermostream.functions.messages import encode_reading, event_time_text as render_event_time
-from thermostream.operators import alarms, models, ordered, quality, stats
-from thermostream.sources.tables import Telemetry
+from thermostream.operators import alarms, fields, grids, models, ordered, peers, prediction, quality, stats
+from thermostream.sources.tables import Telemetry, spread_thin_scan
 
 
 def acceptance_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +294,24 @@ def alarm_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     episodes = ordered.alarm_episodes(alarms.alarm_rows(t.silver))
     return alarms.alarm_escalations(episodes, t.sensors, t.locations)
+
+
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that message bodies carry, to notice new and changed ones."""
+    return fields.field_profile(spread_thin_scan(Telemetry(spark, data_dir).messages))
+
+
+def regular_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings on a five-minute grid, for charts and models."""
+    return grids.regular_readings(Telemetry(spark, data_dir).bronze)
+
+
+def device_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperature of each device against its sensor type, to find faulty sensors."""
+    t = Telemetry(spark, data_dir)
+    return peers.device_peer_comparison(t.silver, t.devices)
+
+
+def alarm_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of an alarm in the coming hour per device, and how the last day was predicted."""
+    return prediction.predict_alarms(Telemetry(spark, data_dir).silver)
