@@ -62,6 +62,12 @@ def quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_rows(ingested(spark, data_dir).quarantine_table())
 
 
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that were rejected for their format only, moved from quarantine to bronze."""
+    repaired = ingested(spark, data_dir, "repair").repair()
+    return repaired.select("partition_id", "sequence_number", "timestamp", "deviceId", "temperature")
+
+
 def bronze_quarantine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, messages against the rows stored in bronze and quarantine."""
     run = ingested(spark, data_dir, "reconcile")
@@ -127,9 +133,9 @@ def register_pipeline_tables(spark: SparkSession, run: PipelineRun, database: st
     bronze, quarantine, silver = (
         f"{database}.{TABLE_NAMES[k]}" for k in ("bronze", "quarantine", "silver")
     )
-    catalog.register_external_table(spark, bronze, run.bronze_path, ingest.BRONZE_DDL, ["batch_id"])
+    catalog.register_external_table(spark, bronze, run.bronze_path, ingest.BRONZE_DDL, ["batch_id"], run.repairs.hidden_bronze())
     catalog.register_external_table(
-        spark, quarantine, run.quarantine_path, ingest.QUARANTINE_DDL, ["batch_id"]
+        spark, quarantine, run.quarantine_path, ingest.QUARANTINE_DDL, ["batch_id"], run.repairs.hidden_quarantine()
     )
     if path_exists(spark, run.silver_path):
         catalog.register_external_table(spark, silver, run.silver_path)

@@ -53,24 +53,35 @@ def register_external_table(
     path: str,
     schema_ddl: str | None = None,
     partition_columns: list[str] | None = None,
+    hidden: list[int] | None = None,
 ) -> None:
     """Name an existing Parquet directory, then make it see every committed file.
 
+    Without partition columns, files in subfolders belong to the table too.
+    With one, its values in ``hidden`` are left out; their files stay.
+
     Registering again changes nothing; a name registered over another
     folder is pointed at the new one, whose old files stay.  A managed table
     of that name owns its files, so it is left alone and an error is raised.
     """
     columns = f"({schema_ddl})" if schema_ddl else ""
-    partitioned = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
+    layout = (
+        f"PARTITIONED BY ({', '.join(partition_columns)})"
+        if partition_columns
+        else "OPTIONS (recursiveFileLookup 'true')"
+    )
     current = table_location(spark, name)
     if current is not None and current.rstrip("/") != _qualified(spark, path):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; drop or rename it before registering a folder by that name")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING PARQUET {partitioned} LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING PARQUET {layout} LOCATION '{path}'"
     )
     refresh_table(spark, name, bool(partition_columns))
+    if hidden:
+        partitions = ", ".join(f"PARTITION ({partition_columns[0]} = '{value}')" for value in hidden)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

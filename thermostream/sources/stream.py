@@ -35,8 +35,8 @@ def message_stream(
 def table_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A Parquet table's existing rows, then its appends, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """A Parquet table's existing rows, then its appends, as a stream; files may lie in subfolders."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +19,7 @@ from thermostream.sources.files import path_exists
 from thermostream.sources.stream import table_stream
 from thermostream.streaming import gold, ingest, live
 from thermostream.streaming.dedup import start_dedup
+from thermostream.streaming.repair import RepairLog, backfill_silver, repair_quarantine
 from thermostream.streaming.silver import start_silver
 from thermostream.streaming.snapshots import latest_snapshot
 
@@ -51,6 +53,7 @@ class PipelineRun:
         self.gold_updates_path = f"{self.work_dir}/gold_updates"
         self.gold_append_path = f"{self.work_dir}/gold_append"
         self.checkpoints = f"{self.work_dir}/_checkpoints"
+        self.repairs = RepairLog(spark, f"{self.work_dir}/_repairs")
 
     def checkpoint(self, stage: str) -> str:
         return f"{self.checkpoints}/{stage}"
@@ -122,24 +125,61 @@ class PipelineRun:
         run_to_end(start_dedup(messages, path, self.checkpoint("dedup")))
         return self.spark.read.schema(schemas.ENVELOPE).parquet(path)
 
+    # -- corrections of stored tables --------------------------------------
+
+    def repair(self, after_step: Callable[[str], None] = lambda step: None) -> DataFrame:
+        """Moves badly formatted readings from quarantine to bronze and returns them."""
+        added = repair_quarantine(
+            self.repairs, self.bronze_path, self.quarantine_path, self.quarantine_table(), after_step
+        )
+        return self.bronze_table().where(F.col("batch_id").isin(added))
+
+    def backfill(self, sensors: DataFrame, locations: DataFrame) -> DataFrame:
+        """Adds the silver rows of devices registered after enrichment, and returns them.
+
+        First brings silver up to date with bronze; its stream must not run elsewhere meanwhile.
+        """
+        bronze = self.bronze_table()
+        self.enrich(sensors, locations)
+        added = backfill_silver(bronze, self.silver_table(), sensors, locations, self.silver_path)
+        return self.spark.read.schema(schemas.SILVER).parquet(added) if added else self.silver_table().limit(0)
+
+    def refresh_gold(self) -> DataFrame:
+        """Brings the stored alarm counts up to date with silver and returns the counts that changed."""
+        counts = [F.col("deviceId").alias("Sensor_No"), F.col("window.start").alias("interval_beginning"), "count"]
+        before = latest_snapshot(self.spark, self.gold_table_path).select(*counts)
+        self.gold_table()
+        after = latest_snapshot(self.spark, self.gold_table_path).select(*counts)
+        changes = after.withColumnRenamed("count", "alarms_after").join(
+            before.withColumnRenamed("count", "alarms_before"), ["Sensor_No", "interval_beginning"], "left"
+        )
+        return (
+            changes.fillna(0, ["alarms_before"])
+            .where("alarms_before <> alarms_after")
+            .select("Sensor_No", "interval_beginning", "alarms_before", "alarms_after")
+        )
+
     # -- stored tables, read in batch -------------------------------------
 
-    def _read(self, path: str, ddl: str) -> DataFrame:
+    def _read(self, path: str, ddl: str, hidden: list[int]) -> DataFrame:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(path)
+        table = self.spark.read.schema(ddl).parquet(path)
+        return table.where(~F.col("batch_id").isin(hidden)) if hidden else table
 
     def bronze_table(self) -> DataFrame:
         """Stored bronze rows with hub position and ``batch_id``."""
-        return self._read(self.bronze_path, ingest.BRONZE_DDL)
+        return self._read(self.bronze_path, ingest.BRONZE_DDL, self.repairs.hidden_bronze())
 
     def quarantine_table(self) -> DataFrame:
-        return self._read(self.quarantine_path, ingest.QUARANTINE_DDL)
+        """Stored rejects with ``batch_id``, without those that a repair has moved to bronze."""
+        return self._read(self.quarantine_path, ingest.QUARANTINE_DDL, self.repairs.hidden_quarantine())
 
     def silver_table(self) -> DataFrame:
         if not path_exists(self.spark, self.silver_path):
             return self.spark.createDataFrame([], schemas.SILVER)
-        return self.spark.read.schema(schemas.SILVER).parquet(self.silver_path)
+        reader = self.spark.read.schema(schemas.SILVER).option("recursiveFileLookup", True)
+        return reader.parquet(self.silver_path)
 
     def gold_dashboard(self, view_name: str = "gold") -> DataFrame:
         return self.spark.sql(gold.DASHBOARD_SQL.format(view=view_name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermostream.operators.enrich import enrich
+from thermostream.sources.files import write_once
 
 
 def start_silver(
@@ -20,13 +21,16 @@ def start_silver(
     """Append enriched, flagged readings to the silver Parquet table.
 
     The registries are static frames; the join is stateless, so each
-    micro-batch only joins its own readings.  The file sink's log makes
-    each micro-batch commit exactly once.
+    micro-batch only joins its own readings.  Every micro-batch is written
+    once, to its own folder ``batch-N``; jobs may add further folders.
     """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{silver_path}/batch-{batch_id}")
+
     writer = (
         enrich(bronze_stream, sensors, locations)
-        .writeStream.format("parquet")
-        .option("path", silver_path)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .queryName(query_name)
