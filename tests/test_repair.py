@@ -1,17 +1,23 @@
 """Corrections of stored tables: nothing is lost or repeated, wherever they are interrupted."""
 
 import json
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
+import brute as B
 import pytest
+from compare import assert_same_rows, rows_of
 
 from thermostream import schemas
 from thermostream.operators.enrich import enrich
-from thermostream.plans.pipeline import register_pipeline_tables
+from thermostream.plans.pipeline import register_pipeline_tables, repair_quarantine
 from thermostream.session import new_work_dir
+from thermostream.sources.catalog import drop_database, ensure_database, register_external_table
 from thermostream.sources.stream import message_stream
+from thermostream.sources.upkeep import maintain_tables
 from thermostream.streaming.pipeline import PipelineRun
+from thermostream.streaming.repair import missing_readings
 
 T0 = datetime(2024, 1, 1)
 STEPS = ["plan", "bronze", "quarantine", "done"]
@@ -125,8 +131,46 @@ def test_backfill_adds_only_missing_copies(spark, run):
     sensors = spark.createDataFrame([(3, 0, "T", "M", 5.0, 22.0)], schemas.SENSORS)
     locations = spark.createDataFrame([(0, "Site", "City", 50.0, 1.0)], schemas.LOCATIONS)
     readings = run.bronze_table().where("deviceId = 3").select("timestamp", "deviceId", "temperature")
-    from thermostream.streaming.repair import missing_readings
-
     one = enrich(readings.limit(1), sensors, locations)
     assert missing_readings(readings, one, sensors, locations).count() == 1
     assert missing_readings(readings, enrich(readings, sensors, locations), sensors, locations) is None
+
+
+def _without_format_faults(body):
+    """A message body with the faults mended that repair looks for."""
+    text = body.decode("utf-8", "replace").removeprefix("﻿")
+    try:
+        reading = json.loads(text)
+        if re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", reading["temperature"]):
+            reading["temperature"] = float(reading["temperature"])
+            return json.dumps(reading).encode()
+    except (ValueError, KeyError, TypeError):
+        pass
+    return text.encode()
+
+
+def test_recovered_readings_match_rules(spark, data_dir, brute):
+    expected = []
+    for row in brute.quarantine:
+        time, device, temperature = B.parse_body(_without_format_faults(bytes(row["body"] or b""))) or (None,) * 3
+        if temperature is not None:
+            expected.append((row["partition_id"], row["sequence_number"], time, device, temperature))
+    assert expected
+    assert_same_rows(rows_of(repair_quarantine(spark, data_dir)), expected)
+
+
+def test_copies_are_named_and_sources_stay(spark, tmp_path):
+    database = ensure_database(spark, "t_upkeep")
+    spark.range(100).selectExpr("id", "named_struct('a', id) s").repartition(9).write.parquet(f"{tmp_path}/t")
+    register_external_table(spark, f"{database}.readings", f"{tmp_path}/t")
+    before = spark.catalog.currentDatabase()
+    files = _files(spark, f"{tmp_path}/t")
+    try:
+        for storage_format in ("parquet", "orc", "orc"):
+            report = maintain_tables(spark, database, ["readings"], storage_format, 2).collect()
+            assert [tuple(row) for row in report] == [("readings", 100, 9, 2)]
+            assert spark.table("readings").exceptAll(spark.table("readings_compact")).isEmpty()
+        assert _files(spark, f"{tmp_path}/t") == files
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+        drop_database(spark, database)

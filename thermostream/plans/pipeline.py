@@ -1,8 +1,9 @@
 """Jobs that run the streaming stages, store tables and use the catalog.
 
-Each job starts a fresh pipeline instance in a new folder below the shared
-work root (``spark.checkpoint.dir``), runs the stages it needs with
-``availableNow`` triggers, and returns the stored result read back in batch.
+Jobs that ingest or enrich start a fresh pipeline instance in a new folder below
+the shared work root (``spark.checkpoint.dir``), run its stages with
+``availableNow`` triggers, and return the stored result read back in batch.
+Jobs that only look at stored tables, or build on silver, use a finished run.
 """
 
 from __future__ import annotations
@@ -11,11 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermostream.operators.quality import reconcile
-from thermostream.session import configure, new_work_dir
+from thermostream.session import configure, new_work_dir, work_root
 from thermostream.sources import catalog
-from thermostream.sources.files import compact, file_inventory as inventory_of, is_folder, path_exists, sized_write as write_sized
+from thermostream.sources.files import (
+    committed,
+    compact,
+    file_inventory as inventory_of,
+    is_folder,
+    path_exists,
+    sized_write as write_sized,
+    write_once,
+)
 from thermostream.sources.stream import message_stream
-from thermostream.sources.tables import Telemetry
+from thermostream.sources.tables import Telemetry, input_fingerprint
 from thermostream.streaming import ingest
 from thermostream.streaming.pipeline import PipelineRun
 from thermostream.streaming.snapshots import current_from_updates, latest_snapshot
@@ -52,6 +61,27 @@ def enriched(spark: SparkSession, data_dir: str, name: str = "enrich") -> Pipeli
     return run
 
 
+def finished_run(spark: SparkSession, data_dir: str) -> PipelineRun:
+    """A run that has ingested and enriched the tables of a data folder as they are now.
+
+    It is made only if the shared work folder has none for these files, and is only read afterwards.
+    """
+    paths = [f"{data_dir}/{table}.parquet" for table in ("messages", "devices", "sensor_types", "locations")]
+    digest = "-".join(input_fingerprint(spark, path)[:12] for path in paths)
+    record = f"{work_root(configure(spark))}/finished/{digest}"
+    if not committed(spark, record):
+        work_dir = enriched(spark, data_dir, "finished").work_dir
+        write_once(spark.createDataFrame([(work_dir,)], "work_dir string").coalesce(1), record)
+    return PipelineRun(spark, spark.read.schema("work_dir string").parquet(record).first().work_dir)
+
+
+def over_finished_silver(spark: SparkSession, data_dir: str, name: str) -> PipelineRun:
+    """A new run whose gold stages read the silver table of a finished one."""
+    run = _run(spark, name)
+    run.silver_path = finished_run(spark, data_dir).silver_path
+    return run
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages into bronze (valid readings) and quarantine; return bronze."""
     return ingest.bronze_readings(ingested(spark, data_dir).bronze_table())
@@ -70,14 +100,14 @@ def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quarantine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, messages against the rows stored in bronze and quarantine."""
-    run = ingested(spark, data_dir, "reconcile")
+    run = finished_run(spark, data_dir)
     messages = Telemetry(spark, data_dir).messages
     return reconcile(messages, run.bronze_table(), run.quarantine_table())
 
 
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and event-time range each ingest micro-batch added to bronze."""
-    bronze = ingested(spark, data_dir, "history").bronze_table()
+    bronze = finished_run(spark, data_dir).bronze_table()
     return bronze.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("timestamp").alias("min_event_time"),
@@ -87,7 +117,7 @@ def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data files, bytes and rows behind the bronze and quarantine tables."""
-    run = ingested(spark, data_dir, "inventory")
+    run = finished_run(spark, data_dir)
     return inventory_of(run.bronze_table(), "bronze").unionByName(
         inventory_of(run.quarantine_table(), "quarantine")
     )
@@ -95,8 +125,8 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bronze(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
     """Bronze rewritten as ``files`` larger files at a new path."""
-    run = ingested(spark, data_dir, "compact")
-    copy = compact(spark, run.bronze_path, f"{run.work_dir}/bronze_compacted", files)
+    run = finished_run(spark, data_dir)
+    copy = compact(spark, run.bronze_path, f"{new_work_dir(spark, 'compacted')}/bronze", files)
     return ingest.bronze_readings(copy)
 
 
@@ -144,7 +174,7 @@ def register_pipeline_tables(spark: SparkSession, run: PipelineRun, database: st
 
 def bronze_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings per device from the bronze table, read by name."""
-    run = ingested(spark, data_dir, "device_counts")
+    run = finished_run(spark, data_dir)
     database = catalog.ensure_database(spark)
     name = f"{database}.{TABLE_NAMES['bronze']}"
     catalog.register_external_table(spark, name, run.bronze_path, ingest.BRONZE_DDL, ["batch_id"])
@@ -155,7 +185,7 @@ def bronze_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of the registered silver table."""
-    run = enriched(spark, data_dir, "describe")
+    run = finished_run(spark, data_dir)
     names = register_pipeline_tables(spark, run)
     return catalog.describe_table(spark, names[2])
 
@@ -165,7 +195,7 @@ def gold_alarm_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The complete-mode result of the last trigger is queried by name in SQL.
     """
-    run = enriched(spark, data_dir, "gold")
+    run = over_finished_silver(spark, data_dir, "gold")
     view = f"gold_{run.work_dir.rsplit('-', 1)[-1]}"
     run.dashboard(view)
     return run.gold_dashboard(view)
@@ -173,7 +203,7 @@ def gold_alarm_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_alarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute alarm counts stored as a checkpointed table."""
-    run = enriched(spark, data_dir, "gold_table")
+    run = over_finished_silver(spark, data_dir, "gold_table")
     run.gold_table()
     return _dashboard_columns(latest_snapshot(spark, run.gold_table_path))
 
@@ -184,7 +214,7 @@ def gold_alarms_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the current value of every window still or ever emitted: each
     (device, window)'s count from the last micro-batch that changed it.
     """
-    run = enriched(spark, data_dir, "gold_update")
+    run = over_finished_silver(spark, data_dir, "gold_update")
     run.gold_update_mode()
     updates = spark.read.parquet(run.gold_updates_path)
     return _dashboard_columns(current_from_updates(updates, ["window", "deviceId"]))
@@ -192,7 +222,7 @@ def gold_alarms_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_alarms_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarm counts of the windows the watermark has closed, each emitted once."""
-    run = enriched(spark, data_dir, "gold_append")
+    run = over_finished_silver(spark, data_dir, "gold_append")
     run.gold_append_mode()
     return _dashboard_columns(spark.read.parquet(run.gold_append_path))
 

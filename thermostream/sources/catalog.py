@@ -54,8 +54,9 @@ def register_external_table(
     schema_ddl: str | None = None,
     partition_columns: list[str] | None = None,
     hidden: list[int] | None = None,
+    storage_format: str = "parquet",
 ) -> None:
-    """Name an existing Parquet directory, then make it see every committed file.
+    """Name an existing folder of data files, then make it see every committed file.
 
     Without partition columns, files in subfolders belong to the table too.
     With one, its values in ``hidden`` are left out; their files stay.
@@ -76,7 +77,7 @@ def register_external_table(
             raise ValueError(f"{name} is a managed table; drop or rename it before registering a folder by that name")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING PARQUET {layout} LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING {storage_format} {layout} LOCATION '{path}'"
     )
     refresh_table(spark, name, bool(partition_columns))
     if hidden:
