@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from corpus_pipeline import STAGES
 
@@ -27,3 +29,12 @@ def test_stages(spark, tmp_path, prose):
     assert repeats.where("n_chars <> char_length(text)").count() == 0
     assert mix.count() > 0 and packed.count() >= mix.count()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == packed.count()
+
+
+@pytest.mark.parametrize("texts", [[], ["one two three", "four five six " * 30, None, ""]])
+def test_corpus_without_labels_or_documents(spark, tmp_path, texts):
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in packed} == set(range(len(texts)))

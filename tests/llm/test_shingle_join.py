@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -90,3 +91,15 @@ def test_odd_tables(spark):
         f"Row(doc_id={doc}, n_shingles={size}, component_id={group})"
         for doc, size, group in [(7, 1, 3), (7, 1, 3), (None, 1, None), (3, 1, 3), (4, 0, 4)]
     )
+
+
+def test_memory_of_comparisons_is_bounded():
+    chance = np.random.default_rng(6)
+    sets = [np.unique(chance.integers(0, 1 << 63, 300, dtype=np.uint64)) for _ in range(1024)]
+    sets[5] = sets[700].copy()
+    tracemalloc.start()
+    links, _ = SignatureTree(sets, Threshold(80)).spanning_links()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [sorted(link) for link in links] == [[5, 700]]
+    assert peak < 200 << 20

@@ -157,7 +157,10 @@ def _same_document(left: DataFrame, right: DataFrame) -> Column:
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """``docs`` with every row repeated as often as the mix takes it; see ``choose_copies``."""
+    """``docs`` with every row repeated as often as the mix takes it; see ``choose_copies``.
+
+    Null and empty texts have size 0, change no share, and go with the whole copies of their source.
+    """
     scratch = Scratch(docs.sparkSession, "mix")
     counted = docs.withColumn("__words", word_count(F.col("text")))
     sized = scratch.keep(counted.select("doc_id", "source", F.col("__words").alias("size")))

@@ -6,6 +6,7 @@ import numpy as np
 
 FANOUT = 4
 BITS_PER_ITEM = 16
+COMPARED_BYTES = 1 << 24
 
 
 class Threshold:
@@ -61,9 +62,18 @@ class SignatureTree:
                 )
             )
 
+    def _common_bits(self, bitmaps: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Bits that the bitmaps of each pair share; so many pairs at a time as ``COMPARED_BYTES`` allow."""
+        common = np.empty(len(x), dtype=np.int64)
+        pairs = max(1, COMPARED_BYTES // bitmaps[0].nbytes)
+        for begin in range(0, len(x), pairs):
+            part = slice(begin, begin + pairs)
+            common[part] = np.bitwise_count(bitmaps[x[part]] & bitmaps[y[part]]).sum(axis=1, dtype=np.int64)
+        return common
+
     def _possible(self, level: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         low, high, extra, bitmaps = self.levels[level]
-        common = np.bitwise_count(bitmaps[x] & bitmaps[y]).sum(axis=1, dtype=np.int64) + np.minimum(extra[x], extra[y])
+        common = self._common_bits(bitmaps, x, y) + np.minimum(extra[x], extra[y])
         common = np.minimum(common, np.minimum(high[x], high[y]))
         return self.threshold.reached(common, low[x] + low[y])
 
