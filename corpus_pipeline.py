@@ -17,19 +17,32 @@ from thermostream.llm.shingle_join import similar_groups
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told; labels of the same documents teach it."""
-    return identify_language(docs, fit_dictionaries(docs)).where("not rejected").select(*docs.columns)
+    """Drops documents whose language can't be told; labels of the same documents teach it.
+
+    Null texts and texts without letters go.  If no document has a label and letters, nothing can be
+    learned, and all stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    return identify_language(docs, dictionaries).where("not rejected").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and one row of it."""
+    """Keeps the document with the smallest id of each group of near duplicates, and one row of it.
+
+    Null and empty texts, and rows without an id, are nobody's duplicates and stay.
+    """
     first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
     others = docs.where("doc_id is null")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(others)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 50 bytes or more that an earlier document has; what is left empty by it goes."""
+    """Cuts passages of 50 bytes or more that an earlier document has; what is left empty by it goes.
+
+    Null and empty texts stay as they are.
+    """
     cut = remove_repeats(docs)
     text = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
     kept = cut.withColumn("text", text).where("n_removed = 0 or text <> ''")
@@ -37,12 +50,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats and leaves out documents so that the sources have their shares of all words."""
+    """Repeats and leaves out documents so that the sources have their shares of all words.
+
+    Null and empty texts have no words, so they change no share; they go with the whole copies of their source.
+    """
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, with their places in training sequences."""
+    """Token ids of all documents, with their places in training sequences; none for no documents."""
     return pack_documents(docs)
 
 
