@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermostream import schemas
@@ -15,7 +16,7 @@ from thermostream.operators.enrich import build_sensors, enrich
 from thermostream.session import configure
 
 # Version of the stored bronze layout; a change to decoding gets a new one.
-STORED_FORMAT = "v1"
+STORED_FORMAT = "v2"
 BRONZE_SCHEMA = (
     "partition_id INT, sequence_number BIGINT, enqueued_time TIMESTAMP, "
     "timestamp TIMESTAMP, deviceId INT, temperature DOUBLE"
@@ -70,31 +71,75 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:20]
 
 
+# What precedes the folders in a file's address; Spark writes it with varying slashes.
+_SCHEME = "^[A-Za-z0-9+.-]+:/*"
+
+
+def _file_keys(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a table by a digest of their address, size and modification time."""
+    from thermostream.sources.files import hadoop_path
+
+    fs, root = hadoop_path(spark, path)
+    files, keys = fs.listFiles(root, True), {}
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            address = re.sub(_SCHEME, "", status.getPath().toUri().toString())
+            text = f"{address}|{status.getLen()}|{status.getModificationTime()}"
+            keys[hashlib.md5(text.encode()).hexdigest()] = status.getPath().toString()
+    return keys
+
+
+def _file_key() -> Column:
+    """The same digest for the file a row was read from."""
+    return F.md5(
+        F.concat_ws(
+            "|",
+            F.regexp_replace("_metadata.file_path", _SCHEME, ""),
+            "_metadata.file_size",
+            F.unix_millis("_metadata.file_modification_time"),
+        )
+    )
+
+
 def stored_bronze(telemetry: "Telemetry") -> DataFrame:
-    """The valid readings of the current message files, stored once and reused.
+    """The valid readings of the current message files, decoded once per file and reused.
 
-    The table is written below the shared work root under a digest of the
-    message files, so every report over the same input reads the stored
-    readings (a few columns, no message bodies) instead of decoding the
-    messages again, and a changed input gets a new table.  A folder counts
-    only once its write committed.
+    Below the shared work root, each call that finds new or changed files decodes those only and stores
+    their readings (a few columns, no message bodies) in a folder of its own, one subfolder per file.
+    A list of the files is written last, so an interrupted call leaves nothing that counts.
     """
     from thermostream.session import work_root
-    from thermostream.sources.files import committed, hadoop_path
+    from thermostream.sources.files import hadoop_path
 
     spark = telemetry.spark
-    messages_path = f"{telemetry.data_dir}/messages.parquet"
-    prefix = f"bronze-{STORED_FORMAT}-{input_fingerprint(spark, messages_path)}"
-    root = f"{work_root(spark)}/stored"
-    fs, root_path = hadoop_path(spark, root)
-    if fs.exists(root_path):
-        for status in fs.listStatus(root_path):
-            name = status.getPath().getName()
-            if name.startswith(prefix) and committed(spark, status.getPath().toString()):
-                return spark.read.schema(BRONZE_SCHEMA).parquet(status.getPath().toString())
-    target = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
-    telemetry.decode_bronze().write.parquet(target)
-    return spark.read.schema(BRONZE_SCHEMA).parquet(target)
+    root = f"{work_root(spark)}/stored/bronze-{STORED_FORMAT}"
+    lists = f"{root}/lists"
+    files = _file_keys(spark, f"{telemetry.data_dir}/messages.parquet")
+
+    def folders() -> dict[str, str | None]:
+        fs, path = hadoop_path(spark, lists)
+        if not fs.exists(path):
+            return {}
+        known = spark.read.schema("file_key string, folder string").parquet(lists)
+        return {row.file_key: row.folder for row in known.where(F.col("file_key").isin(list(files))).collect()}
+
+    missing = files.keys() - folders().keys()
+    if missing:
+        target = f"{root}/{uuid.uuid4().hex}"
+        messages = spark.read.schema(schemas.ENVELOPE).parquet(*[files[key] for key in sorted(missing)])
+        decoded = decode_messages(spread_thin_scan(messages.withColumn("file_key", _file_key())))
+        decoded.where(valid_reading()).select(
+            "partition_id", "sequence_number", "enqueued_time", "json.*", "file_key"
+        ).write.partitionBy("file_key").parquet(target)
+        fs, path = hadoop_path(spark, target)
+        stored = {status.getPath().getName().removeprefix("file_key=") for status in fs.listStatus(path)}
+        rows = [(key, f"{target}/file_key={key}" if key in stored else None) for key in missing]
+        spark.createDataFrame(rows, "file_key string, folder string").coalesce(1).write.mode("append").parquet(lists)
+    paths = [folder for folder in folders().values() if folder]
+    if not paths:
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(*paths)
 
 
 class Telemetry:
