@@ -13,7 +13,8 @@ from thermostream.operators.alarms import alarm_dashboard
 from thermostream.functions.messages import decode_messages, valid_reading
 from thermostream.operators.enrich import enrich
 from thermostream.sources.stream import message_stream, table_stream
-from thermostream.streaming import gold, ingest
+from thermostream.sources.files import hadoop_path
+from thermostream.streaming import dedup, gold, ingest
 from thermostream.streaming.pipeline import PipelineRun, StageFailed, run_to_end
 from thermostream.streaming.snapshots import latest_snapshot
 from thermostream.session import new_work_dir
@@ -185,3 +186,26 @@ def test_healthy_readings_advance_event_time(spark, work):
         spark, work, [(["00:01:00"], True), (["02:00:00"], False)], gold.start_append_mode
     )
     assert _window_counts(spark.read.parquet(out)) == {"00:00": 1}
+
+
+def test_only_the_last_snapshots_stay(spark, work):
+    table = _late_data_run(spark, work, LATE_BATCHES, gold.start_gold_table)
+    fs, path = hadoop_path(spark, table)
+    names = {status.getPath().getName() for status in fs.listStatus(path)}
+    assert {name for name in names if name.startswith("snapshot=")} == {"snapshot=3", "snapshot=4"}
+    assert _window_counts(latest_snapshot(spark, table)) == {"00:00": 3, "00:05": 1, "00:30": 1, "01:00": 2, "02:00": 1}
+
+
+def test_copies_are_dropped_after_a_restart(spark, work, monkeypatch):
+    monkeypatch.setattr(dedup, "BLOCK", 8)
+    landing, readings = f"{work}/landing", [("00:00:10", 0, float(n)) for n in range(20)]
+    messages = _messages(spark, readings)
+    batches = [messages.where("sequence_number < 11"), messages.where("sequence_number > 5"), messages.unionByName(messages)]
+    batches.append(_messages(spark, readings[:3], first_seq=-2))
+    run = PipelineRun(spark, f"{work}/run")
+    for batch in batches:
+        batch.write.mode("append").parquet(landing)
+        table = run.dedup(message_stream(spark, landing))
+    # Numbers -2 to 0 lie in the partitions 0, 1 and 0; number 0 is a copy there.
+    expected = messages.unionByName(_messages(spark, readings[:2], first_seq=-2))
+    assert_same_rows(rows_of(table), rows_of(expected))

@@ -111,8 +111,7 @@ def start_gold_table(
     The table and its checkpoint live in different folders.  Each trigger's
     complete result is written once as ``snapshot=N``; the table's rows are
     those of the newest snapshot (``latest_snapshot``).  A restarted query
-    recomputes the result from its state, so no alarm is counted twice, and
-    no earlier snapshot is rewritten or deleted.
+    recomputes the result from its state, so no alarm is counted twice.
     """
     writer = (
         alarm_counts_stream(silver_stream)

@@ -3,7 +3,9 @@
 In complete mode every trigger emits the whole result.  ``SnapshotSink``
 writes it to a new ``snapshot=N`` directory and points a global temporary
 view at it, so the result is queryable by name in SQL from any session of
-the application and never has to fit in the driver.
+the application and never has to fit in the driver.  It removes the older
+snapshots it wrote itself, all but the last two, so storage stays in
+proportion to the result.
 
 In update mode a trigger emits only changed rows.  ``UpdateLogSink``
 appends them to ``batch_id=N`` directories (skipping a batch already
@@ -22,12 +24,19 @@ class SnapshotSink:
     def __init__(self, path: str, view_name: str | None = None):
         self.path = path.rstrip("/")
         self.view_name = view_name
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         target = f"{self.path}/snapshot={batch_id}"
-        write_once(batch, target)
+        if write_once(batch, target):
+            self.written.append(target)
         if self.view_name:
-            batch.sparkSession.read.parquet(target).createOrReplaceGlobalTempView(self.view_name)
+            spark.read.parquet(target).createOrReplaceGlobalTempView(self.view_name)
+        # The one before the newest stays for queries that still read it.
+        while len(self.written) > 2:
+            fs, oldest = hadoop_path(spark, self.written.pop(0))
+            fs.delete(oldest, True)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
