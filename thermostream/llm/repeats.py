@@ -233,15 +233,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         )
 
     names = {row.common: row.names for row in shared.groupBy("common").agg(F.sum(F.size("names")).alias("names")).collect()}
+    if True in names:
+        # Stored, since they are read twice and each reading would shuffle all texts again.
+        strings = scratch.keep(around(True).mapInPandas(_explode_strings(length), "string long, doc_id long, begins array<long>"))
+        first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
+        again = scratch.keep(
+            strings.join(first, "string").where("doc_id > first").select("doc_id", F.explode("begins").alias("begin"))
+        )
+        scratch.drop(strings, first)
     spans = (
         around(False)
         .groupBy(F.pmod("name", F.lit(names.get(False, 0) // TOGETHER + 1)).alias("part"))
         .applyInPandas(_repeated(length), "doc_id long, begin long, end long")
     )
     if True in names:
-        strings = around(True).mapInPandas(_explode_strings(length), "string long, doc_id long, begins array<long>")
-        first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
-        again = strings.join(first, "string").where("doc_id > first").select("doc_id", F.explode("begins").alias("begin"))
         spans = spans.unionByName(again.withColumn("end", F.col("begin") + length))
     spans = scratch.keep(
         spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
