@@ -82,15 +82,18 @@ def _surroundings(length: int):
     width = 2 * reach + NAME_BYTES
     schema = pa.schema(
         [("doc_id", pa.int64()), ("places", pa.list_(pa.int64())), ("before", pa.int64()), ("after", pa.int64()),
-         ("around", pa.binary()), ("name", pa.int64())]
+         ("around", pa.binary()), ("name", pa.int64()), ("common", pa.bool_())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes around the sampled positions with given names, and all places where a text has them."""
+        """The bytes around the sampled positions with given names, and all places where a text has them.
+
+        They come in the order of the text, so that neighbours, which overlap, compress well.
+        """
         parts = (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, TEXTS_AT_ONCE))
         for batch in parts:
             rows = []
-            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for doc_id, text, wanted, common in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 places, names = sample_positions(data, length)
                 wanted = np.isin(names, wanted.values.to_numpy().view(np.uint64))
@@ -100,14 +103,17 @@ def _surroundings(length: int):
                 around = np.lib.stride_tricks.sliding_window_view(padded, width)[places]
                 hashes = string_hashes(around, width)[:, 0] + (before * width + after).astype(np.uint64)
                 _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+                order = np.argsort(first)
+                first, same = first[order], np.argsort(order)[same]
                 ends = np.cumsum(np.bincount(same, minlength=len(first)))[:-1]
                 rows.append(
                     (np.full(len(first), doc_id), np.split(places[np.argsort(same, kind="stable")], ends) if len(first) else [],
-                     before[first], after[first], [row.tobytes() for row in around[first]], names[first].view(np.int64))
+                     before[first], after[first], [row.tobytes() for row in around[first]], names[first].view(np.int64),
+                     np.isin(names[first], common.values.to_numpy().view(np.uint64)))
                 )
-            columns = list(zip(*rows)) or [()] * 6
+            columns = list(zip(*rows)) or [()] * len(schema)
             arrays = [
-                pa.array(list(chain(*column)) if kind.type in (pa.binary(), pa.list_(pa.int64())) else np.concatenate([np.empty(0, np.int64), *column]), kind.type)
+                pa.array(list(chain(*column)) if kind.type in (pa.binary(), pa.list_(pa.int64())) else np.concatenate([np.empty(0, kind.type.to_pandas_dtype()), *column]), kind.type)
                 for column, kind in zip(columns, schema)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
@@ -217,41 +223,36 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             (F.count("*").over(name) > COMMON_NAME).alias("common"),
         )
         .where("shared")
-        .groupBy("text_id", "common")
-        .agg(F.collect_list("name").alias("names"))
+        .groupBy("text_id")
+        .agg(F.collect_list("name").alias("names"), F.collect_list(F.when(F.col("common"), F.col("name"))).alias("common"))
         .join(heads, "text_id")
     )
-
-    def around(common: bool) -> DataFrame:
-        return (
-            texts.join(shared.where(F.col("common") == common), ["doc_id", "text_id"])
-            .select("doc_id", "text", "names")
-            .mapInArrow(
-                _surroundings(length),
-                "doc_id long, places array<long>, before long, after long, around binary, name long",
-            )
+    # Stored, so that the texts are shuffled once, and that shuffle is gone before the next one.
+    around = scratch.keep(
+        texts.join(shared, ["doc_id", "text_id"])
+        .select("doc_id", "text", "names", "common")
+        .mapInArrow(
+            _surroundings(length),
+            "doc_id long, places array<long>, before long, after long, around binary, name long, common boolean",
         )
+    )
+    scratch.drop(shared)
 
-    names = {row.common: row.names for row in shared.groupBy("common").agg(F.sum(F.size("names")).alias("names")).collect()}
-    if True in names:
-        # Stored, since they are read twice and each reading would shuffle all texts again.
-        strings = scratch.keep(around(True).mapInPandas(_explode_strings(length), "string long, doc_id long, begins array<long>"))
-        first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
-        again = scratch.keep(
-            strings.join(first, "string").where("doc_id > first").select("doc_id", F.explode("begins").alias("begin"))
-        )
-        scratch.drop(strings, first)
+    sizes = {row["common"]: row["count"] for row in around.groupBy("common").count().collect()}
     spans = (
-        around(False)
-        .groupBy(F.pmod("name", F.lit(names.get(False, 0) // TOGETHER + 1)).alias("part"))
+        around.where("not common")
+        .groupBy(F.pmod("name", F.lit(sizes.get(False, 0) // TOGETHER + 1)).alias("part"))
         .applyInPandas(_repeated(length), "doc_id long, begin long, end long")
     )
-    if True in names:
+    if True in sizes:
+        strings = around.where("common").mapInPandas(_explode_strings(length), "string long, doc_id long, begins array<long>")
+        first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
+        again = strings.join(first, "string").where("doc_id > first").select("doc_id", F.explode("begins").alias("begin"))
         spans = spans.unionByName(again.withColumn("end", F.col("begin") + length))
     spans = scratch.keep(
         spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     )
-    scratch.drop(shared)
+    scratch.drop(around)
     copies = ids.join(heads.withColumnRenamed("doc_id", "head"), "text_id").where("doc_id > head").select(
         "doc_id", "text_id", F.array(F.lit(0).cast("long")).alias("begins"), F.array(F.col("n_bytes").cast("long")).alias("ends")
     )
