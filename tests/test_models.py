@@ -7,6 +7,7 @@ import brute as B
 import numpy as np
 from compare import assert_same_rows, rows_of
 
+from thermostream.operators import models
 from thermostream.plans import batch
 
 
@@ -72,6 +73,23 @@ def test_robust_type_limits(spark, data_dir, brute):
     assert_same_rows(rows_of(batch.robust_type_limits(spark, data_dir)), expected, rel=1e-9)
 
 
+def test_robust_type_limits_of_thousands_of_types(spark):
+    """Each type has eleven readings of its own number and an outlier, which only the first round removes."""
+    rows = spark.range(2500 * 12).selectExpr(
+        "cast(id div 12 as int) AS deviceId", "if(id % 12 = 0, 1e6, id div 12) AS temperature"
+    )
+    devices = spark.range(2500).selectExpr("cast(id as int) AS deviceId", "nullif(id, 7) AS s_st_id")
+    found = {r.st_id: (r.rounds, r.n, r.mu_hat, r.sigma_hat) for r in models.robust_type_limits(rows, devices).collect()}
+    assert found == {st: (2, 11, float(st), 0.0) for st in range(2500) if st != 7}
+
+
+def test_robust_type_limits_when_nothing_is_left(spark):
+    rows = spark.createDataFrame([(1, 10.0), (1, 20.0)], "deviceId int, temperature double")
+    devices = spark.createDataFrame([(1, 5)], "deviceId int, s_st_id long")
+    found = models.robust_type_limits(rows, devices, clip=0.5).first()
+    assert tuple(found) == (5, 2, 0, None, None, None, None)
+
+
 def test_device_baseline_anomalies(spark, data_dir, brute):
     rows = [r for r in brute.bronze if r["dev"] is not None and r["ts"] is not None and not math.isnan(r["temp"])]
     expected = []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermostream.functions.limits import Z_99, acceptance_limits, lower_limit, upper_limit
@@ -89,11 +89,11 @@ def robust_type_limits(
 
     Round k takes the mean ``m`` and population deviation ``s`` of the
     current set and keeps values with ``|x - m| <= clip * s``; a type stops
-    when a round removes nothing, or after ``max_rounds``.  The current set
-    of a type is the original readings passing every earlier round's test, so
-    each round is one aggregation over the same (type, temperature) frame;
-    only the per-type moments (one row per type) come back to the driver to
-    build the next round's test.
+    when a round removes nothing, or after ``max_rounds``.  What passes every
+    test so far is all that lies between the smallest and the largest value
+    left, so a small stored table with one interval and its moments per type
+    describes the current sets, and each round is one aggregation over the
+    readings joined with it.  Devices without a type are left out.
     """
     from thermostream.operators.enrich import SENSOR_BROADCAST_MAX_ROWS
     from thermostream.sources.tables import bounded_broadcast
@@ -106,65 +106,62 @@ def robust_type_limits(
     typed = (
         _numeric_readings(bronze)
         .join(registry, F.col("deviceId") == F.col("_registered"))
+        .where(F.col("st_id").isNotNull() & F.col("temperature").isNotNull())
         .select("st_id", "temperature")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    try:
-        t = F.col("temperature")
-        tests: dict[int, list[tuple[float, float]]] = {}
-
-        def in_current_set() -> Column:
-            cond = F.lit(True)
-            for st_id, rounds in tests.items():
-                keep = F.lit(True)
-                for m, s in rounds:
-                    keep = keep & (F.abs(t - F.lit(m)) <= F.lit(clip) * F.lit(s))
-                cond = F.when(F.col("st_id") == F.lit(st_id), keep).otherwise(cond)
-            return cond
-
-        def moments() -> dict[int, tuple[int, float, float]]:
-            rows = (
-                typed.where(in_current_set())
-                .groupBy("st_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.avg(t).alias("m"), F.stddev_pop(t).alias("s"))
-                .collect()
-            )
-            return {r["st_id"]: (r["n"], r["m"], r["s"]) for r in rows}
+    t = F.col("temperature")
+    path = new_work_dir(spark, "clipping")
+
+    def moments(readings: DataFrame) -> DataFrame:
+        return readings.groupBy("st_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(t).alias("m"),
+            F.stddev_pop(t).alias("s"),
+            F.min(t).alias("low"),
+            F.max(t).alias("high"),
+        )
+
+    def stored(sets: DataFrame, round_no: int) -> DataFrame:
+        sets.write.parquet(f"{path}/{round_no}")
+        return spark.read.schema(sets.schema).parquet(f"{path}/{round_no}")
 
-        current = moments()
-        result: dict[int, tuple[int, int, float, float]] = {}
-        active = set(current)
+    try:
+        sets = stored(moments(typed).withColumns({"rounds": F.lit(0), "active": F.lit(True)}), 0)
         for round_no in range(1, max_rounds + 1):
-            if not active:
+            passing = t.between(F.col("low"), F.col("high")) & (F.abs(t - F.col("m")) <= F.lit(clip) * F.col("s"))
+            kept = typed.join(sets.where("active").drop("n"), "st_id").where(passing).select("st_id", "temperature")
+            after = moments(kept).select("st_id", F.struct("n", "m", "s", "low", "high").alias("after"))
+            n_after = F.coalesce("after.n", F.lit(0))
+            changed = F.col("active") & (n_after != F.col("n"))
+            sets = stored(
+                sets.join(after, "st_id", "left").select(
+                    "st_id",
+                    F.when(changed, n_after).otherwise(F.col("n")).alias("n"),
+                    *[
+                        F.when(changed, F.col(f"after.{name}")).otherwise(F.col(name)).alias(name)
+                        for name in ("m", "s", "low", "high")
+                    ],
+                    F.when(F.col("active"), F.lit(round_no)).otherwise(F.col("rounds")).alias("rounds"),
+                    changed.alias("active"),
+                ),
+                round_no,
+            )
+            if sets.where("active").isEmpty():
                 break
-            for st_id in active:
-                _, m, s = current[st_id]
-                tests.setdefault(st_id, []).append((m, s))
-            following = moments()
-            for st_id in list(active):
-                n_before = current[st_id][0]
-                n_after = following.get(st_id, (0, None, None))[0]
-                if n_after == n_before:
-                    result[st_id] = (round_no, *current[st_id])
-                    active.discard(st_id)
-                elif round_no == max_rounds:
-                    result[st_id] = (round_no, *following.get(st_id, (0, None, None)))
-            for st_id in active:
-                current[st_id] = following.get(st_id, (0, None, None))
-        rows = [(int(k), int(v[0]), int(v[1]), v[2], v[3]) for k, v in result.items()]
     finally:
         typed.unpersist()
-    frame = spark.createDataFrame(
-        rows, "st_id bigint, rounds int, n bigint, mu_hat double, sigma_hat double"
-    )
-    return frame.select(
-        "st_id",
+    return sets.select(
+        F.col("st_id").cast("bigint").alias("st_id"),
         "rounds",
         "n",
-        "mu_hat",
-        "sigma_hat",
-        lower_limit(F.col("mu_hat"), F.col("sigma_hat"), Z_99).alias("min_accept_temp"),
-        upper_limit(F.col("mu_hat"), F.col("sigma_hat"), Z_99).alias("max_accept_temp"),
+        F.col("m").alias("mu_hat"),
+        F.col("s").alias("sigma_hat"),
+    ).withColumns(
+        {
+            "min_accept_temp": lower_limit(F.col("mu_hat"), F.col("sigma_hat"), Z_99),
+            "max_accept_temp": upper_limit(F.col("mu_hat"), F.col("sigma_hat"), Z_99),
+        }
     )
 
 
