@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from thermostream.operators.prediction import predict_alarms
 from thermostream.sources.tables import Telemetry
 
@@ -57,3 +59,15 @@ def test_rows_and_short_histories(spark):
     assert predict_alarms(spark.createDataFrame(_rows(20, [0.5]), SCHEMA)).count() == 0
     assert predict_alarms(spark.createDataFrame([], SCHEMA)).count() == 0
     assert {value[1] for value in _by_hour(predict_alarms(spark.createDataFrame(_rows(50, [0.0]), SCHEMA))).values()} == {0.0}
+
+
+def test_no_table_of_devices_and_hours_goes_to_every_task(spark):
+    rows = _rows(72, [0.05, 0.4, 0.9])
+    seen = []
+    table = type(spark.range(0))
+    write = table.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table, "write", property(lambda df: seen.append(df) or write(df)))
+        seen.append(predict_alarms(spark.createDataFrame(rows, SCHEMA)))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in seen]
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)

@@ -20,18 +20,21 @@ def _log_odds(alarms: Column, hours: Column) -> Column:
     return F.log((alarms + 0.5) / (hours - alarms + 0.5))
 
 
-def hourly_features(silver: DataFrame, last_hour: int, first_hour: int) -> DataFrame:
+def hourly_features(alarms: DataFrame, last_hour: int, first_hour: int) -> DataFrame:
     """Per device and hour whether it raised an alarm, with features of the hours before only.
 
-    Hours are numbered from 1970.  Every device has a row for each hour after ``first_hour`` up to
-    ``last_hour``: the log odds of an alarm over all hours so far and over the last day, whether the
-    hour before had one, and how long the last one is ago.
+    ``alarms`` has ``deviceId``, ``hour`` and ``raised`` (0 or 1) for the hours with readings.  Hours are
+    numbered from 1970.  Every device has a row for each hour after ``first_hour`` up to ``last_hour``: the
+    log odds of an alarm over all hours so far and over the last day, whether the hour before had one, how
+    long the last one is ago, and the hour the device was first ``seen``.
+
+    The hours without readings are added as rows and not by a join, whose smaller side would go to every task.
     """
-    hour = F.floor(F.unix_seconds("timestamp") / HOUR)
-    raised = silver.groupBy("deviceId", hour.alias("hour")).agg(F.max(is_alarm().cast("int")).alias("raised"))
     hours = F.explode(F.sequence(F.lit(first_hour), F.lit(last_hour)))
-    grid = silver.select("deviceId").distinct().select("deviceId", hours.alias("hour"))
-    filled = grid.join(raised, ["deviceId", "hour"], "left").fillna(0, ["raised"])
+    seen = alarms.groupBy("deviceId").agg(F.min("hour").alias("seen"))
+    grid = seen.select("deviceId", hours.alias("hour"), F.lit(0).alias("raised"), "seen")
+    known = alarms.select("deviceId", "hour", "raised", F.lit(None).cast("long").alias("seen"))
+    filled = grid.unionByName(known).groupBy("deviceId", "hour").agg(F.max("raised").alias("raised"), F.max("seen").alias("seen"))
     past = Window.partitionBy("deviceId").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     day = past.rowsBetween(-SCORED_HOURS, -1)
     alarm_hour = F.when(F.col("raised") == 1, F.col("hour"))
@@ -39,6 +42,7 @@ def hourly_features(silver: DataFrame, last_hour: int, first_hour: int) -> DataF
         "deviceId",
         "hour",
         "raised",
+        "seen",
         _log_odds(F.sum("raised").over(past), F.count("raised").over(past)).alias("past_odds"),
         _log_odds(F.sum("raised").over(day), F.count("raised").over(day)).alias("day_odds"),
         F.lag("raised").over(Window.partitionBy("deviceId").orderBy("hour")).cast("double").alias("last_hour"),
@@ -57,16 +61,18 @@ def predict_alarms(silver: DataFrame) -> DataFrame:
     Returns ``deviceId, hour_start, raised_alarm`` (null for the coming hour) and ``probability``.
     """
     spark = silver.sparkSession
-    silver = silver.where(F.col("timestamp").isNotNull())
+    path = new_work_dir(spark, "alarm-features")
     hour = F.floor(F.unix_seconds("timestamp") / HOUR)
-    first, last = silver.agg(F.min(hour), F.max(hour)).first()
+    raised = silver.where(F.col("timestamp").isNotNull()).groupBy("deviceId", hour.alias("hour"))
+    raised.agg(F.max(is_alarm().cast("int")).alias("raised")).write.parquet(f"{path}/hours")
+    alarms = spark.read.parquet(f"{path}/hours")
+    first, last = alarms.agg(F.min("hour"), F.max("hour")).first()
     if first is None or last + 1 - SCORED_HOURS - first < 2:
         return spark.createDataFrame([], "deviceId int, hour_start timestamp, raised_alarm boolean, probability double")
     coming, scored_from = last + 1, last + 1 - SCORED_HOURS
-    path = new_work_dir(spark, "alarm-features")
-    hourly_features(silver, coming, first).write.parquet(path)
-    known = silver.where(hour < scored_from).select("deviceId").distinct()
-    table = spark.read.parquet(path).join(known, "deviceId")
+    known = alarms.where(F.col("deviceId").isNotNull())
+    hourly_features(known, coming, first).where(F.col("seen") < scored_from).write.parquet(f"{path}/features")
+    table = spark.read.parquet(f"{path}/features")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     learner = LogisticRegression(labelCol="raised", regParam=1e-4, maxIter=50)
     model = learner.fit(vectors.where(F.col("hour") < scored_from))
