@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermostream.llm.lm_scoring import score_texts
 from thermostream.llm.ngram_trie import EliasFano, NgramTrie, quantise
+from thermostream.llm.scratch import Scratch
 
 
 @pytest.mark.parametrize("count, universe", [(1, 5), (300, 310), (5000, 10**12), (3000, 2**62), (64, 64), (0, 9)])
@@ -72,3 +73,13 @@ def test_scores(spark, prose):
     assert score_texts(docs.limit(0), F.col("learn")).count() == 0
     untrained = score_texts(docs, F.lit(False)).where("doc_id = 242").first()
     assert (untrained.n_known, untrained.train_tokens, untrained.base_score) == (0, 0, 0)
+
+
+def test_ngrams_are_shuffled_and_stored_once(spark, prose, monkeypatch):
+    docs = spark.createDataFrame([(n, prose(50, n)) for n in range(20)], "doc_id long, text string")
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, frame: kept.append(frame) or keep(self, frame))
+    score_texts(docs, F.lit(True), order=3)
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in kept]
+    # The words, two longer levels and the scores.
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1, 0]

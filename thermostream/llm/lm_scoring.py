@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from thermostream.llm.language import fold
 from thermostream.llm.ngram_trie import EliasFano, NgramTrie, Parts
-from thermostream.llm.scratch import Scratch
+from thermostream.llm.scratch import Scratch, frugal
 from thermostream.llm.words import word_hashes
 
 ORDER = 3
 END = np.uint64(0x5EED0E4D)
-TOKENS_TOGETHER = 1 << 17
+TOKENS_TOGETHER = 1 << 19
+NGRAMS_TOGETHER = 1 << 21
 # What each 16-bit code of a half-precision number stands for.
 HALVES = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(float)
 
@@ -95,55 +96,64 @@ class SharedTrie:
         self._append(parts(), ["words", "counts"], 0)
         self.longest = self.size
 
-    def add_level(self, counts: DataFrame, scratch: Scratch, longest: bool) -> None:
-        """Adds n-grams one word longer from their keys and counts, in parts by context.
+    def add_level(self, texts: DataFrame, least: float, scratch: Scratch, longest: bool) -> None:
+        """Adds the n-grams of ``texts`` that are one word longer, in parts by context.
 
-        Drops ``counts``.  The ``longest`` n-grams go without what only a further level needs.
+        Leaves out those that occur less than ``least`` times.  The ``longest`` n-grams go without
+        what only a further level needs.
         """
         contexts, size = self.longest, self.size
         step = max(1, -(-contexts // int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+        narrow = self.narrow
 
-        def make(key: tuple, table: pa.Table) -> pa.Table:
+        def make(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie, first = self.open(), key[0].as_py() * step
-            keys, seen = table["key"].to_numpy(), table["n"].to_numpy()
-            order = np.argsort(keys)
-            order = order[seen[order] > 0]
-            keys, seen = keys[order], seen[order]
+            keys, seen = _add_up(batches)
+            kept = seen >= least
+            keys, seen = keys[kept], seen[kept]
             here = min(step, contexts - first)
-            found, shorter, rest = trie.weigh(keys, seen, first, here)
-            code = EliasFano.encode(keys - first * size, here * size)
+            found, shorter, rest = trie.weigh(keys + first * size, seen, first, here)
+            code = EliasFano.encode(keys, here * size)
             arrays = {name: getattr(code, name) for name in EliasFano.ARRAYS} | {
                 "score": np.log10(found).astype(np.float16),
                 "weight": np.log10(rest).astype(np.float16),
-                "seen": seen,
-                "shorter": shorter,
+                "seen": seen.astype(narrow),
+                "shorter": shorter.astype(narrow),
                 "found": found.astype(np.float32),
             }
             about = {"part": key[0].as_py(), "size": len(keys), "width": code.width} | {f"n_{name}": len(arrays[name]) for name in EliasFano.ARRAYS}
-            return pa.Table.from_pylist([about | {name: arrays[name].tobytes() for name in names}])
+            yield pa.RecordBatch.from_pylist([about | {name: arrays[name].tobytes() for name in names}])
 
         numbers = ["part", "size", "width", *[f"n_{name}" for name in EliasFano.ARRAYS]]
         names = [*EliasFano.ARRAYS, "score", "weight", *([] if longest else ["seen", "shorter", "found"])]
         # A part without n-grams still has contexts, so each part gets a row that counts nothing.
-        empty = self.spark.range(-(-contexts // step)).select((F.col("id") * step * size).alias("key"), F.lit(0).cast("long").alias("n"))
+        nothing = F.lit(b"")
+        empty = self.spark.range(-(-contexts // step)).select(F.col("id").alias("part"), nothing.alias("gaps"), nothing.alias("counts"), F.lit(0).cast("long").alias("n"))
         made = scratch.keep(
-            counts.unionByName(empty)
-            .groupBy(F.expr(f"key div {step * size}").alias("part"))
+            _count_ngrams(texts, self, step * size)
+            .unionByName(empty)
+            .groupBy("part")
             .applyInArrow(make, ", ".join([f"{name} long" for name in numbers] + [f"{name} binary" for name in names]))
         )
-        scratch.drop(counts)
         about = []
 
         def parts() -> Iterator[Row]:
-            for part in made.orderBy("part").toLocalIterator():
-                about.append(tuple(part[name] for name in numbers[1:]))
+            for part in made.drop("weight").toLocalIterator():
+                about.append(tuple(part[name] for name in numbers))
                 yield part
 
-        self._append(parts(), names, len(self.levels) + 1)
+        # Parts are stored as they come; only what belongs to the contexts has to be in their order.
+        self._append(parts(), [name for name in names if name != "weight"], len(self.levels) + 1)
+        self._append(made.select("part", "weight").orderBy("part").toLocalIterator(), ["weight"], len(self.levels) + 1)
         self.levels.append((step * size, about))
-        self.longest = sum(part[0] for part in about)
+        self.longest = sum(part[1] for part in about)
         scratch.drop(made)
 
+    @property
+    def narrow(self) -> type:
+        """The type of counts and places, which are all below the number of tokens."""
+        return np.uint32 if self.total < 1 << 32 else np.int64
+
     def open(self) -> NgramTrie:
         def get(name: str, kind: type) -> np.ndarray:
             path, mounted = self.files[name]
@@ -153,31 +163,97 @@ class SharedTrie:
         trie = NgramTrie(get("words0", np.uint64), get("counts0", np.int64), self.total, END)
         for level, (span, about) in enumerate(self.levels, 1):
             data = [get(f"{name}{level}", kind) for name, kind in zip(EliasFano.ARRAYS, (np.uint64, np.uint64, np.int64))]
-            ends = np.cumsum([part[2:] for part in about], axis=0)
+            about = np.array(about, dtype=np.int64).reshape(-1, 3 + len(data))
+            ends, places = np.cumsum(about[:, 3:], axis=0), np.cumsum(about[:, 1]) - about[:, 1]
             codes = [
-                EliasFano(part[1], *[array[end - count : end] for array, end, count in zip(data, row, part[2:])])
+                EliasFano(int(part[2]), *[array[end - count : end] for array, end, count in zip(data, row, part[3:])])
                 for part, row in zip(about, ends)
             ]
-            trie.levels.append(Parts(np.arange(len(about)) * span, [part[0] for part in about], codes))
+            order = np.argsort(about[:, 0])
+            trie.levels.append(Parts(about[order, 0] * span, places[order], [codes[each] for each in order]))
             trie.scores.append((get(f"score{level}", np.uint16), HALVES))
             trie.weights.append((get(f"weight{level}", np.uint16), HALVES))
             if f"seen{level}" in self.files:
-                trie._context_counts, trie._suffixes = get(f"seen{level}", np.int64), get(f"shorter{level}", np.int64)
+                trie._context_counts, trie._suffixes = get(f"seen{level}", self.narrow), get(f"shorter{level}", self.narrow)
                 trie._probabilities = get(f"found{level}", np.float32)
         return trie
 
 
-def _count(docs: DataFrame, shared: SharedTrie | None) -> DataFrame:
-    """How often each word, or each n-gram one word longer than the trie's longest, occurs."""
+def _count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared and shared.open()
         for batch in batches:
-            found = [trie.next_keys(words) if trie else words.view(np.int64) for words, _ in _tokens(batch.column(0).to_pylist())]
+            found = [words.view(np.int64) for words, _ in _tokens(batch.column(0).to_pylist())]
             keys, counts = np.unique(np.concatenate([*found, np.empty(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(frugal(run), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, each in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(values.max())).tobytes()
+
+
+def _unpack(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
+
+
+def _count_ngrams(docs: DataFrame, shared: SharedTrie, span: int) -> DataFrame:
+    """How often n-grams one word longer than the trie's longest occur, for many texts at a time.
+
+    A row has the counts of all ``n`` n-grams found in one ``part`` of ``span`` keys, and the gaps between their
+    sorted keys.  That takes a few bytes an n-gram, so all can be shuffled as they are, once.
+    """
+
+    def pack(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        parts, begins = np.unique(keys // span, return_index=True)
+        rows = []
+        for part, begin, end in zip(parts.tolist(), begins, [*begins[1:], len(keys)]):
+            gaps = np.diff(keys[begin:end], prepend=part * span)
+            rows.append((part, _pack(gaps), _pack(counts[begin:end]), end - begin))
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(list(x), kind) for x, kind in zip(columns, kinds)], ["part", "gaps", "counts", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, found, size = shared.open(), [np.empty(0, np.int64)], 0
+        for batch in batches:
+            for words, _ in _tokens(batch.column(0).to_pylist()):
+                found.append(trie.next_keys(words))
+                size += len(found[-1])
+                if size >= NGRAMS_TOGETHER:
+                    yield pack(found)
+                    found, size = [np.empty(0, np.int64)], 0
+        yield pack(found)
+
+    return docs.select("text").mapInArrow(frugal(run), "part long, gaps binary, counts binary, n long")
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of one part, from its start, and their counts over all its rows."""
+    keys = counts = np.empty(0, np.int64)
+    waiting, size = [], 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        every, seen = (np.concatenate(x) for x in zip((keys, counts), *waiting))
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        begins = np.flatnonzero(np.diff(every, prepend=-1))
+        return every[begins], np.add.reduceat(seen[order], begins) if len(begins) else seen
+
+    for batch in batches:
+        for row in batch.select(["gaps", "counts", "n"]).to_pylist():
+            if row["n"]:
+                waiting.append((np.cumsum(_unpack(row["gaps"], row["n"])), _unpack(row["counts"], row["n"])))
+                size += row["n"]
+            # Merged whenever as many wait as there are, so that repeats never pile up.
+            if size > max(len(keys), NGRAMS_TOGETHER):
+                keys, counts = merge()
+                waiting, size = [], 0
+    return merge()
 
 
 def score_texts(
@@ -199,15 +275,14 @@ def score_texts(
     spark = docs.sparkSession
     scratch = Scratch(spark, "lm")
     texts = docs.where(F.coalesce(training, F.lit(False)))
-    words = scratch.keep(_count(texts, None))
+    words = scratch.keep(_count_words(texts))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + 0.5 * (distinct + 1)
     least = smallest_share * tokens
     shared = SharedTrie(spark, scratch.root, total)
     shared.add_words(words.where(F.col("n") >= least))
     for length in range(2, order + 1):
-        counts = scratch.keep(_count(texts, shared).where(F.col("n") >= least))
-        shared.add_level(counts, scratch, length == order)
+        shared.add_level(texts, least, scratch, length == order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.open()
@@ -232,7 +307,7 @@ def score_texts(
 
     scored = scratch.keep(
         docs.select("doc_id", "text")
-        .mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
+        .mapInArrow(frugal(run), "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (

@@ -8,6 +8,8 @@ import numpy as np
 
 DISCOUNT = 0.75
 CODES = 256
+# Where the ones of each byte are, from the lowest bit on; they come before its zeros.
+ONES = np.argsort(~np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(bool), axis=1, kind="stable")
 
 
 def _bit_words(bits: np.ndarray) -> np.ndarray:
@@ -44,15 +46,14 @@ class EliasFano:
     def _ends(self, parts: np.ndarray) -> np.ndarray:
         """How many values have a high part up to the given one: the place of its zero, less the zeros before."""
         word = np.searchsorted(self.zeros, parts, side="right") - 1
-        left = (parts - self.zeros[word]).astype(np.int64)
+        left = (parts - self.zeros[word]).astype(np.uint8)
         free = ~self.high[word]
-        place = np.zeros(len(parts), dtype=np.int64)
-        for step in (32, 16, 8, 4, 2, 1):
-            here = free >> place.astype(np.uint64) & np.uint64((1 << step) - 1)
-            below = np.bitwise_count(here).astype(np.int64)
-            skip = left >= below
-            left -= np.where(skip, below, 0)
-            place += np.where(skip, step, 0)
+        # The product adds up the ones of each byte and those before it.
+        sums = (np.bitwise_count(free.view(np.uint8)).view(np.uint64) * np.uint64(0x0101010101010101)).view(np.uint8)
+        byte = np.count_nonzero(sums.reshape(-1, 8) <= left[:, None], axis=1)
+        here = np.arange(len(parts)) * 8 + byte
+        left -= np.where(byte > 0, sums[here - 1], np.uint8(0))
+        place = byte * 8 + ONES[free.view(np.uint8)[here], left]
         return word * 64 + place - parts
 
     def _lows(self, places: np.ndarray) -> np.ndarray:
@@ -66,32 +67,35 @@ class EliasFano:
         parts, wanted = values >> self.width, values & ((1 << self.width) - 1)
         end = self._ends(parts)
         low, high = np.where(parts > 0, self._ends(np.maximum(parts - 1, 0)), 0), end.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) >> 1
-            less = open_ & (self._lows(np.where(open_, middle, 0)) < wanted)
-            low = np.where(less, middle + 1, low)
-            high = np.where(open_ & ~less, middle, high)
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) >> 1
+            less = self._lows(middle) < wanted[open_]
+            low[open_[less]] = middle[less] + 1
+            high[open_[~less]] = middle[~less]
+            open_ = open_[low[open_] < high[open_]]
         found = low < end
         return np.where(found & (self._lows(np.where(found, low, 0)) == wanted), low, -1)
 
 
 class Parts:
-    """Strictly increasing whole numbers in several Elias-Fano codes, each for those from its bound on."""
+    """Whole numbers in several Elias-Fano codes, each for those from its bound on; its places begin at its start."""
 
-    def __init__(self, bounds: np.ndarray, counts: list[int], codes: list[EliasFano]):
-        self.bounds, self.codes, self.starts = bounds, codes, np.cumsum([0, *counts])
+    def __init__(self, bounds: np.ndarray, starts: np.ndarray, codes: list[EliasFano]):
+        self.bounds, self.starts, self.codes = bounds, starts, codes
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value among those of all parts, or -1."""
-        part = np.searchsorted(self.bounds, values, side="right") - 1
-        by_part = np.argsort(part, kind="stable")
-        found = np.full(len(values), -1)
-        for here in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
-            if len(here):
-                each = part[here[0]]
-                place = self.codes[each].find(values[here] - self.bounds[each])
-                found[here] = np.where(place >= 0, place + self.starts[each], -1)
-        return found
+        distinct, same = np.unique(values, return_inverse=True)
+        found = np.full(len(distinct), -1)
+        ends = np.append(np.searchsorted(distinct, self.bounds[1:]), len(distinct))
+        begin = 0
+        for each, end in enumerate(ends):
+            if begin < end:
+                place = self.codes[each].find(distinct[begin:end] - self.bounds[each])
+                found[begin:end] = np.where(place >= 0, place + self.starts[each], -1)
+            begin = end
+        return found[same]
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +167,7 @@ class NgramTrie:
         size = len(self.words)
         context, last = keys // size, keys % size
         if self.levels:
-            shorter = self.levels[-1].find(self._suffixes[context] * size + last)
+            shorter = self.levels[-1].find(self._suffixes[context].astype(np.int64) * size + last)
             lower = self._probabilities[shorter]
         else:
             shorter = last

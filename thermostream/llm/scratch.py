@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from thermostream.session import new_work_dir
@@ -13,6 +18,24 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_TOGETHER = 1000
 
 
+def frugal(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Makes a task's function return the memory it has freed to the machine when it ends.
+
+    Spark keeps Python workers for later tasks, and each would hold on to the most it ever used.
+    """
+
+    @functools.wraps(run)
+    def whole(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library keeps freed memory, and has a call for it.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return whole
+
+
 class Scratch:
     """Tables one run of an operator writes between its steps.
 
