@@ -15,6 +15,8 @@ import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from thermostream.llm.scratch import frugal
+
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 SAMPLE_TEXTS = 200
@@ -70,6 +72,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: f
     """
 
     @F.arrow_udf("lang string, score double")
+    @frugal
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = []
         for content in dictionaries.values():

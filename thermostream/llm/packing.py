@@ -14,6 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
+from thermostream.llm.scratch import frugal
+
 # Splits a text into the units that are encoded one by one; belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -140,7 +142,7 @@ def pack_documents(
     """
     path = encoder_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return docs.select("doc_id", "text").mapInArrow(
-        _pack(path, end_id, capacity, open_bins),
+        frugal(_pack(path, end_id, capacity, open_bins)),
         "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long",
     )
 

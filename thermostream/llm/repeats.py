@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from thermostream.llm.scratch import Scratch
+from thermostream.llm.scratch import Scratch, frugal
 from thermostream.llm.words import INVERSES, POWERS, mix
 
 LENGTH = 50
@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    sampled = texts.select("text_id", "text").mapInArrow(_sample(length), "name long, text_id long")
+    sampled = texts.select("text_id", "text").mapInArrow(frugal(_sample(length)), "name long, text_id long")
     name = Window.partitionBy("name")
     shared = scratch.keep(
         sampled.select(
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         texts.join(shared, ["doc_id", "text_id"])
         .select("doc_id", "text", "names", "common")
         .mapInArrow(
-            _surroundings(length),
+            frugal(_surroundings(length)),
             "doc_id long, places array<long>, before long, after long, around binary, name long, common boolean",
         )
     )
@@ -245,7 +245,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .applyInPandas(_repeated(length), "doc_id long, begin long, end long")
     )
     if True in sizes:
-        strings = around.where("common").mapInPandas(_explode_strings(length), "string long, doc_id long, begins array<long>")
+        strings = around.where("common").mapInPandas(frugal(_explode_strings(length)), "string long, doc_id long, begins array<long>")
         first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
         again = strings.join(first, "string").where("doc_id > first").select("doc_id", F.explode("begins").alias("begin"))
         spans = spans.unionByName(again.withColumn("end", F.col("begin") + length))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thermostream.llm.components import connected_components
-from thermostream.llm.scratch import Scratch
+from thermostream.llm.scratch import Scratch, frugal
 from thermostream.llm.signature_tree import SignatureTree, Threshold
 from thermostream.llm.words import mix, shingles, word_hashes
 
@@ -181,12 +181,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     scratch = Scratch(docs.sparkSession, "shingle-join")
     described = scratch.keep(
         docs.select("doc_id", "text").mapInArrow(
-            _describe(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"
+            frugal(_describe(width, percent)), "doc_id long, n_shingles long, set_id long, keys array<long>"
         )
     )
     keys = described.select(F.explode("keys").alias("key"), "set_id").repartition("key")
     members = scratch.keep(
-        keys.sortWithinPartitions("key", "set_id").mapInArrow(_leaders, "leader long, member long").distinct()
+        keys.sortWithinPartitions("key", "set_id").mapInArrow(frugal(_leaders), "leader long, member long").distinct()
     )
     counts = scratch.keep(
         members.groupBy("leader").agg(F.ceil((F.count("*") + 1) / F.lit(TREE_MEMBERS)).cast("int").alias("trees"))
@@ -210,7 +210,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         docs.select("doc_id", "text")
         .join(texts, "doc_id")
         .select("text")
-        .mapInArrow(_shingle_sets(width), "member long, items binary")
+        .mapInArrow(frugal(_shingle_sets(width)), "member long, items binary")
     )
 
     found = scratch.keep(
