@@ -138,13 +138,12 @@ class SharedTrie:
         about = []
 
         def parts() -> Iterator[Row]:
-            for part in made.drop("weight").toLocalIterator():
+            # The sort also deals the parts out, so that few come to the driver at once.
+            for part in made.orderBy("part").toLocalIterator():
                 about.append(tuple(part[name] for name in numbers))
                 yield part
 
-        # Parts are stored as they come; only what belongs to the contexts has to be in their order.
-        self._append(parts(), [name for name in names if name != "weight"], len(self.levels) + 1)
-        self._append(made.select("part", "weight").orderBy("part").toLocalIterator(), ["weight"], len(self.levels) + 1)
+        self._append(parts(), names, len(self.levels) + 1)
         self.levels.append((step * size, about))
         self.longest = sum(part[1] for part in about)
         scratch.drop(made)
