@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from thermostream.llm import lm_scoring
 from thermostream.llm.lm_scoring import score_texts
 from thermostream.llm.ngram_trie import EliasFano, NgramTrie, quantise
 from thermostream.llm.scratch import Scratch
@@ -83,3 +84,14 @@ def test_ngrams_are_shuffled_and_stored_once(spark, prose, monkeypatch):
     plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in kept]
     # The words, two longer levels and the scores.
     assert [plan.count("Exchange") for plan in plans] == [1, 1, 1, 0]
+
+
+def test_tasks_write_ngrams_without_the_driver(spark, prose, monkeypatch):
+    docs = spark.createDataFrame([(n, prose(50, n)) for n in range(20)], "doc_id long, text string")
+    passed, iterate = [], type(docs).toLocalIterator
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda self: passed.append(self.columns) or iterate(self))
+    written = sorted(score_texts(docs, F.lit(True)).collect())
+    assert passed == [["size", "words", "counts"]]
+    monkeypatch.setattr(lm_scoring, "is_mounted", lambda spark, folder: False)
+    assert sorted(score_texts(docs, F.lit(True)).collect()) == written
+    assert len(passed) == 4

@@ -42,17 +42,24 @@ def _tokens(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             found, size = [], 0
 
 
+def is_mounted(spark: SparkSession, folder: str) -> bool:
+    """Whether Python can open the files of a folder by their path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() == "file"
+
+
 class SharedTrie:
     """A trie in files of the shared folder, which tasks map into memory.
 
-    Tasks make its levels in parts; only one part at a time passes through the driver, which
-    appends it to the files.  Where the folder is not in a mounted file system, every executor
-    gets a copy of the files.
+    Tasks make its levels in parts and write each part to its place in the files.  Where the folder
+    is not in a mounted file system, the driver appends one part at a time to the files, and every
+    executor gets a copy of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, total: float):
         self.spark, self.folder, self.total = spark, folder, total
-        self.files: dict[str, tuple[str, bool]] = {}
+        self.mounted = is_mounted(spark, folder)
+        self.files: dict[str, str] = {}
         self.levels: list[tuple[int, list[tuple[int, ...]]]] = []
         self.size = self.longest = 0
 
@@ -63,16 +70,34 @@ class SharedTrie:
         streams = {}
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{uuid.uuid4().hex}.bin")
-            system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            streams[name] = path, system.getUri().getScheme() == "file", system.create(path)
+            streams[name] = path, path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path)
         for part in parts:
             for name in names:
-                streams[name][2].write(part[name])
-        for name, (path, mounted, stream) in streams.items():
+                streams[name][1].write(part[name])
+        for name, (path, stream) in streams.items():
             stream.close()
-            if not mounted:
+            if not self.mounted:
                 self.spark.sparkContext.addFile(path.toString())
-            self.files[f"{name}{level}"] = (path.toUri().getPath() if mounted else path.getName()), mounted
+            self.files[f"{name}{level}"] = path.toUri().getPath() if self.mounted else path.getName()
+
+    def _write(self, made: DataFrame, names: list[str], level: int) -> None:
+        """Lets tasks write the parts of a level, in order, to new files; a repeated task writes the same again."""
+        self._append(iter(()), names, level)
+        files = {name: self.files[f"{name}{level}"] for name in names}
+        sizes = made.select("part", *[F.length(name).alias(name) for name in names]).orderBy("part").collect()
+        ends = np.cumsum([row[1:] for row in sizes], axis=0)
+        begins = {row["part"]: (end - row[1:]).tolist() for row, end in zip(sizes, ends)}
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, part in enumerate(batch["part"].to_pylist()):
+                    for (name, path), begin in zip(files.items(), begins[part]):
+                        with open(path, "r+b") as file:
+                            file.seek(begin)
+                            file.write(batch[name][row].as_buffer())
+                yield batch.select(["part"])
+
+        made.select("part", *names).mapInArrow(frugal(write), "part long").write.format("noop").mode("overwrite").save()
 
     def add_words(self, words: DataFrame) -> None:
         """Adds the first level from the words' hashes and counts."""
@@ -135,15 +160,12 @@ class SharedTrie:
             .groupBy("part")
             .applyInArrow(make, ", ".join([f"{name} long" for name in numbers] + [f"{name} binary" for name in names]))
         )
-        about = []
-
-        def parts() -> Iterator[Row]:
+        if self.mounted:
+            self._write(made, names, len(self.levels) + 1)
+        else:
             # The sort also deals the parts out, so that few come to the driver at once.
-            for part in made.orderBy("part").toLocalIterator():
-                about.append(tuple(part[name] for name in numbers))
-                yield part
-
-        self._append(parts(), names, len(self.levels) + 1)
+            self._append(made.orderBy("part").toLocalIterator(), names, len(self.levels) + 1)
+        about = [tuple(part) for part in made.select(*numbers).orderBy("part").collect()]
         self.levels.append((step * size, about))
         self.longest = sum(part[1] for part in about)
         scratch.drop(made)
@@ -155,8 +177,7 @@ class SharedTrie:
 
     def open(self) -> NgramTrie:
         def get(name: str, kind: type) -> np.ndarray:
-            path, mounted = self.files[name]
-            path = path if mounted else SparkFiles.get(path)
+            path = self.files[name] if self.mounted else SparkFiles.get(self.files[name])
             return np.asarray(np.memmap(path, kind, "r")) if os.path.getsize(path) else np.empty(0, kind)
 
         trie = NgramTrie(get("words0", np.uint64), get("counts0", np.int64), self.total, END)
@@ -168,8 +189,7 @@ class SharedTrie:
                 EliasFano(int(part[2]), *[array[end - count : end] for array, end, count in zip(data, row, part[3:])])
                 for part, row in zip(about, ends)
             ]
-            order = np.argsort(about[:, 0])
-            trie.levels.append(Parts(about[order, 0] * span, places[order], [codes[each] for each in order]))
+            trie.levels.append(Parts(about[:, 0] * span, places, codes))
             trie.scores.append((get(f"score{level}", np.uint16), HALVES))
             trie.weights.append((get(f"weight{level}", np.uint16), HALVES))
             if f"seen{level}" in self.files:
