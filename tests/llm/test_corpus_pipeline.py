@@ -31,6 +31,14 @@ def test_stages(spark, tmp_path, prose):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == packed.count()
 
 
+def test_passages_are_cut_once(spark, prose):
+    rows = [(n, prose(40, n % 3), "en", "a", 1) for n in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    # One step cuts, one makes text of what is left.
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+
+
 @pytest.mark.parametrize("texts", [[], ["one two three", "four five six " * 30, None, ""]])
 def test_corpus_without_labels_or_documents(spark, tmp_path, texts):
     rows = [(n, text, None, None, None) for n, text in enumerate(texts)]

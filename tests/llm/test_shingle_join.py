@@ -5,6 +5,8 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from thermostream.llm.components import connected_components
+from thermostream.llm.scratch import Scratch
 from thermostream.llm.shingle_join import part_keys, similar_groups
 from thermostream.llm.signature_tree import SignatureTree, Threshold
 from thermostream.llm.words import shingles, word_hashes
@@ -55,6 +57,23 @@ def test_large_group_is_dealt_to_several_trees(spark, prose):
     assert {tuple(row) for row in out.collect()} == brute_groups(rows, 4, 85)
 
 
+def test_sets_are_compared_in_one_group_where_it_holds_them_all(spark, prose, monkeypatch):
+    rows = [(n, edited(prose(300, 1), 0.01, n)) for n in range(20)]
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, frame: kept.append(keep(self, frame)) or kept[-1])
+    dropped, drop = [], Scratch.drop
+    monkeypatch.setattr(Scratch, "drop", lambda self, *tables: dropped.append((len(kept), tables)) or drop(self, *tables))
+    sizes = []
+    monkeypatch.setattr("thermostream.llm.shingle_join.connected_components", lambda links, scratch: sizes.append(
+        [table.count() for table in kept if table.columns == ["leader", "trees"]]) or connected_components(links, scratch))
+    out = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80)
+    assert {row.component_id for row in out.collect()} == {0}
+    assert sizes == [[1]]
+    keyed = next(table for table in kept if "keys" in table.columns)
+    items = next(place for place, table in enumerate(kept) if "items" in table.columns)
+    assert any(when <= items for when, tables in dropped if any(table is keyed for table in tables))
+
+
 def test_similar_sets_share_a_part():
     chance, threshold = np.random.default_rng(5), Threshold(85)
     for size in [7, 8, 9, 13, 40, 41, 250, 3000]:

@@ -190,6 +190,10 @@ def readable(kept: pa.Array) -> pa.Array:
     return pa.array([data.decode("utf-8", "ignore") for data in kept.to_pylist()], pa.string())
 
 
+# Spark copies a deterministic function into filters on its result, and runs each copy, and the cuts it needs, in its own Python worker.
+readable = readable.asNondeterministic()
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cuts out every byte covered by a string of ``length`` bytes that a smaller ``doc_id`` has too.
 

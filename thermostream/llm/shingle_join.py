@@ -165,6 +165,24 @@ def _compare_blocks(percent: int):
     return run
 
 
+def _widest_groups(members: DataFrame) -> DataFrame:
+    """``members`` without the groups that lie in a smaller leader's group, leader included.
+
+    A group of one tree has all its pairs compared, so what lies in it needn't be compared again.
+    """
+    above = members.groupBy(F.col("member").alias("leader")).agg(F.min("leader").alias("above"))
+    whole = members.groupBy("leader").count().where(f"count < {TREE_MEMBERS}")
+    there = members.join(whole, "leader", "left_semi").select(F.col("leader").alias("above"), "member", F.lit(True).alias("there"))
+    inside = (
+        members.join(above, "leader")
+        .join(there, ["above", "member"], "left")
+        .groupBy("leader")
+        .agg(F.count("*").alias("all"), F.count("there").alias("covered"))
+        .where("all = covered")
+    )
+    return members.join(inside, "leader", "left_anti")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: its shingle count and its group of similar texts.
 
@@ -179,15 +197,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     table gives an empty one.  Rows with a null ``doc_id`` are linked with nothing and get a null group.
     """
     scratch = Scratch(docs.sparkSession, "shingle-join")
-    described = scratch.keep(
+    keyed = scratch.keep(
         docs.select("doc_id", "text").mapInArrow(
             frugal(_describe(width, percent)), "doc_id long, n_shingles long, set_id long, keys array<long>"
         )
     )
-    keys = described.select(F.explode("keys").alias("key"), "set_id").repartition("key")
-    members = scratch.keep(
+    keys = keyed.select(F.explode("keys").alias("key"), "set_id").repartition("key")
+    led_by = scratch.keep(
         keys.sortWithinPartitions("key", "set_id").mapInArrow(frugal(_leaders), "leader long, member long").distinct()
     )
+    # The keys take as much room as the texts, so they go before the sets come.
+    described = scratch.keep(keyed.drop("keys"))
+    scratch.drop(keyed)
+    members = scratch.keep(_widest_groups(led_by))
+    scratch.drop(led_by)
     counts = scratch.keep(
         members.groupBy("leader").agg(F.ceil((F.count("*") + 1) / F.lit(TREE_MEMBERS)).cast("int").alias("trees"))
     )
@@ -233,8 +256,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         links = links.unionByName(across.applyInPandas(_compare_blocks(percent), "a long, b long"))
     roots = connected_components(links, scratch)
     placed = scratch.keep(
-        described.drop("keys")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     )
     named = scratch.keep(placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")))

@@ -6,7 +6,7 @@ import numpy as np
 
 FANOUT = 4
 BITS_PER_ITEM = 16
-COMPARED_BYTES = 1 << 24
+COMPARED_BYTES = 1 << 21
 
 
 class Threshold:
