@@ -4,6 +4,7 @@ import pytest
 
 from thermostream.llm import repeats
 from thermostream.llm.repeats import readable, remove_repeats
+from thermostream.llm.scratch import Scratch
 
 
 def plain_cut(rows, length=50):
@@ -56,3 +57,20 @@ def test_repeated_and_unnamed_rows(spark, prose):
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((row.doc_id or 0, row.n_removed) for row in out) == [(0, 0), (5, 0), (5, 0), (9, len(text)), (9, len(text))]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_shuffled_in_portions(spark, prose, monkeypatch):
+    passage = prose(40, 1)
+    rows = [(n, f"{prose(9, n)} {passage} {n}") for n in range(60)]
+    found, keep = [], Scratch.keep
+
+    def counted(self, frame):
+        table = keep(self, frame)
+        if "around" in table.columns:
+            found.append(table.select("doc_id").distinct().count())
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert out.where("n_removed > 0").count() == 59
+    assert sum(found) == 60 and max(found) < 45

@@ -74,6 +74,22 @@ def test_sets_are_compared_in_one_group_where_it_holds_them_all(spark, prose, mo
     assert any(when <= items for when, tables in dropped if any(table is keyed for table in tables))
 
 
+def test_compared_sets_take_no_more_room_than_their_texts(spark, prose, monkeypatch):
+    rows = [(n, edited(prose(300, n % 4), 0.01, n)) for n in range(20)]
+    sizes, keep = [], Scratch.keep
+
+    def measured(self, frame):
+        table = keep(self, frame)
+        if "items" in table.columns:
+            sizes.append(table.selectExpr("sum(octet_length(items))").first()[0])
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", measured)
+    out = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80)
+    assert {row.component_id for row in out.collect()} == {0, 1, 2, 3}
+    assert 0 < sum(sizes) <= sum(len(text) for _, text in rows)
+
+
 def test_similar_sets_share_a_part():
     chance, threshold = np.random.default_rng(5), Threshold(85)
     for size in [7, 8, 9, 13, 40, 41, 250, 3000]:

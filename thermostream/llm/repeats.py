@@ -12,6 +12,7 @@ strings have a sample at the same distance from their start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -29,6 +30,7 @@ NAME_BYTES = 16
 COMMON_NAME = 20_000
 TOGETHER = 20_000
 TEXTS_AT_ONCE = 250
+PORTIONS = 2
 CODES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -232,22 +234,33 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .join(heads, "text_id")
     )
     # Stored, so that the texts are shuffled once, and that shuffle is gone before the next one.
-    around = scratch.keep(
-        texts.join(shared, ["doc_id", "text_id"])
-        .select("doc_id", "text", "names", "common")
-        .mapInArrow(
-            frugal(_surroundings(length)),
-            "doc_id long, places array<long>, before long, after long, around binary, name long, common boolean",
+    # Texts, and then strings, are shuffled a portion at a time, since each shuffle takes as much room as all of its rows.
+    stored = [
+        scratch.keep(
+            texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS)) == portion)
+            .join(shared, ["doc_id", "text_id"])
+            .select("doc_id", "text", "names", "common")
+            .mapInArrow(
+                frugal(_surroundings(length)),
+                "doc_id long, places array<long>, before long, after long, around binary, name long, common boolean",
+            )
         )
-    )
+        for portion in range(PORTIONS)
+    ]
+    around = reduce(DataFrame.unionByName, stored)
     scratch.drop(shared)
 
     sizes = {row["common"]: row["count"] for row in around.groupBy("common").count().collect()}
-    spans = (
-        around.where("not common")
-        .groupBy(F.pmod("name", F.lit(sizes.get(False, 0) // TOGETHER + 1)).alias("part"))
-        .applyInPandas(_repeated(length), "doc_id long, begin long, end long")
-    )
+    part = F.pmod("name", F.lit(sizes.get(False, 0) // TOGETHER + 1))
+    found = [
+        scratch.keep(
+            around.where(~F.col("common") & (part % PORTIONS == portion))
+            .groupBy(part.alias("part"))
+            .applyInPandas(_repeated(length), "doc_id long, begin long, end long")
+        )
+        for portion in range(PORTIONS)
+    ]
+    spans = reduce(DataFrame.unionByName, found)
     if True in sizes:
         strings = around.where("common").mapInPandas(frugal(_explode_strings(length)), "string long, doc_id long, begins array<long>")
         first = scratch.keep(strings.groupBy("string").agg(F.min("doc_id").alias("first")))
@@ -256,7 +269,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = scratch.keep(
         spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     )
-    scratch.drop(around)
+    scratch.drop(*stored, *found)
     copies = ids.join(heads.withColumnRenamed("doc_id", "head"), "text_id").where("doc_id > head").select(
         "doc_id", "text_id", F.array(F.lit(0).cast("long")).alias("begins"), F.array(F.col("n_bytes").cast("long")).alias("ends")
     )

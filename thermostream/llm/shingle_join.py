@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from thermostream.llm.words import mix, shingles, word_hashes
 TREE_MEMBERS = 64
 BLOCK_MEMBERS = 512
 LEVEL_SEEDS = 8
+KEY_PORTIONS = 2
 
 
 @lru_cache
@@ -120,44 +121,47 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["leader", "member"])
 
 
-def _shingle_sets(width: int):
+def _set_texts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A text for each set.  Texts compress, the hashes of their shingles don't."""
         for batch in batches:
-            sets = [shingles(words, width) for words in word_hashes(batch.column(0).to_pylist())]
-            sets = {set_id(items): items.tobytes() for items in sets if len(items)}
+            texts = batch.column(0).to_pylist()
+            sets = [shingles(words, width) for words in word_hashes(texts)]
+            found = {set_id(items): text for items, text in zip(sets, texts) if len(items)}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.binary())], ["member", "items"]
+                [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["member", "items"]
             )
 
     return run
 
 
-def _compare(percent: int):
+def _compare(width: int, percent: int):
     threshold = Threshold(percent)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Links of one tree; members outside the leader's group come as rows without ``b``."""
         rows = rows.drop_duplicates("member")
         members = rows["member"].tolist()
-        sets = [np.frombuffer(items, dtype=np.uint64) for items in rows["items"]]
+        sets = [shingles(words, width) for words in word_hashes(rows["items"].tolist())]
         first = members.index(key[0]) if key[0] in members else 0
         links, group = SignatureTree(sets, threshold).spanning_links(first)
-        found = [(key[0], members[a], members[b]) for a, b in links]
-        if rows["trees"].iat[0] > 1:
-            found += [(key[0], members[place], None) for place, each in enumerate(group) if each != group[first]]
-        out = pd.DataFrame(found, columns=["leader", "a", "b"], dtype=object)
-        return out.astype({"leader": "int64", "a": "int64", "b": "Int64"})
+        trees = rows["trees"].iat[0]
+        found = [(key[0], trees, members[a], members[b]) for a, b in links]
+        if trees > 1:
+            found += [(key[0], trees, members[place], None) for place, each in enumerate(group) if each != group[first]]
+        out = pd.DataFrame(found, columns=["leader", "trees", "a", "b"], dtype=object)
+        return out.astype({"leader": "int64", "trees": "int32", "a": "int64", "b": "Int64"})
 
     return run
 
 
-def _compare_blocks(percent: int):
+def _compare_blocks(width: int, percent: int):
     threshold = Threshold(percent)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Links between the members of two blocks."""
         rows = rows.drop_duplicates(["member", "apart"])
-        sets = [np.frombuffer(items, dtype=np.uint64) for items in rows["items"]]
+        sets = [shingles(words, width) for words in word_hashes(rows["items"].tolist())]
         links, _ = SignatureTree(sets, threshold).spanning_links(side=rows["apart"].to_numpy())
         members = rows["member"].to_numpy()
         return pd.DataFrame({"a": members[[a for a, _ in links]], "b": members[[b for _, b in links]]}, dtype="int64")
@@ -169,12 +173,14 @@ def _widest_groups(members: DataFrame) -> DataFrame:
     """``members`` without the groups that lie in a smaller leader's group, leader included.
 
     A group of one tree has all its pairs compared, so what lies in it needn't be compared again.
+    Only groups of one tree fit into one.
     """
     above = members.groupBy(F.col("member").alias("leader")).agg(F.min("leader").alias("above"))
     whole = members.groupBy("leader").count().where(f"count < {TREE_MEMBERS}")
-    there = members.join(whole, "leader", "left_semi").select(F.col("leader").alias("above"), "member", F.lit(True).alias("there"))
+    small = members.join(whole, "leader", "left_semi")
+    there = small.select(F.col("leader").alias("above"), "member", F.lit(True).alias("there"))
     inside = (
-        members.join(above, "leader")
+        small.join(above, "leader")
         .join(there, ["above", "member"], "left")
         .groupBy("leader")
         .agg(F.count("*").alias("all"), F.count("there").alias("covered"))
@@ -202,23 +208,33 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             frugal(_describe(width, percent)), "doc_id long, n_shingles long, set_id long, keys array<long>"
         )
     )
-    keys = keyed.select(F.explode("keys").alias("key"), "set_id").repartition("key")
-    led_by = scratch.keep(
-        keys.sortWithinPartitions("key", "set_id").mapInArrow(frugal(_leaders), "leader long, member long").distinct()
-    )
-    # The keys take as much room as the texts, so they go before the sets come.
+    # Shuffled keys take more room than the texts, so only a portion of them is shuffled at a time.
+    keys = keyed.select(F.explode("keys").alias("key"), "set_id")
+    led = [
+        scratch.keep(
+            keys.where(F.pmod("key", F.lit(KEY_PORTIONS)) == portion)
+            .repartition("key")
+            .sortWithinPartitions("key", "set_id")
+            .mapInArrow(frugal(_leaders), "leader long, member long")
+            .distinct()
+        )
+        for portion in range(KEY_PORTIONS)
+    ]
+    # The keys take as much room as the texts, so they go before the texts come.
     described = scratch.keep(keyed.drop("keys"))
     scratch.drop(keyed)
+    led_by = scratch.keep(reduce(DataFrame.unionByName, led).distinct())
     members = scratch.keep(_widest_groups(led_by))
-    scratch.drop(led_by)
+    scratch.drop(led_by, *led)
     counts = scratch.keep(
         members.groupBy("leader").agg(F.ceil((F.count("*") + 1) / F.lit(TREE_MEMBERS)).cast("int").alias("trees"))
     )
     dealt = members.join(counts, "leader").select(
         "leader", "member", "trees", F.expr("cast(pmod(xxhash64(member), trees) as int)").alias("tree")
     )
-    led = counts.select("leader", F.col("leader").alias("member"), "trees", F.expr("explode(sequence(0, trees - 1))").alias("tree"))
-    dealt = dealt.unionByName(led)
+    leaders = counts.select("leader", F.col("leader").alias("member"), "trees", F.expr("explode(sequence(0, trees - 1))").alias("tree"))
+    # Stored, so that Spark knows how small it is, and leaves the texts in place while it can.
+    dealt = scratch.keep(dealt.unionByName(leaders))
 
     wanted = members.select("member").unionByName(counts.select(F.col("leader").alias("member"))).distinct()
     texts = scratch.keep(
@@ -233,34 +249,32 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         docs.select("doc_id", "text")
         .join(texts, "doc_id")
         .select("text")
-        .mapInArrow(frugal(_shingle_sets(width)), "member long, items binary")
+        .mapInArrow(frugal(_set_texts(width)), "member long, items string")
     )
 
     found = scratch.keep(
         dealt.join(sets, "member")
         .groupBy("leader", "tree")
-        .applyInPandas(_compare(percent), "leader long, a long, b long")
+        .applyInPandas(_compare(width, percent), "leader long, trees int, a long, b long")
     )
     links = found.where("b is not null").select("a", "b")
-    apart = found.where("b is null").select("leader", F.col("a").alias("member")).distinct()
+    apart = found.where("b is null").select("leader", "trees", F.col("a").alias("member")).distinct()
     if not apart.isEmpty():
-        blocks = counts.select("leader", F.expr(f"sequence(0, trees * {TREE_MEMBERS} div {BLOCK_MEMBERS})").alias("blocks"))
-        own = F.expr("blocks[cast(pmod(xxhash64(member), size(blocks)) as int)]")
-        left = apart.join(blocks, "leader").select(
-            "leader", "member", F.lit(True).alias("apart"), own.alias("x"), F.explode("blocks").alias("y")
-        )
-        right = members.join(blocks, "leader").join(apart.select("leader").distinct(), "leader", "left_semi").select(
-            "leader", "member", F.lit(False).alias("apart"), F.explode("blocks").alias("x"), own.alias("y")
+        blocks = F.expr(f"sequence(0, trees * {TREE_MEMBERS} div {BLOCK_MEMBERS})")
+        own = F.expr(f"cast(pmod(xxhash64(member), trees * {TREE_MEMBERS} div {BLOCK_MEMBERS} + 1) as int)")
+        left = apart.select("leader", "member", F.lit(True).alias("apart"), own.alias("x"), F.explode(blocks).alias("y"))
+        right = dealt.where("leader <> member").join(apart.select("leader").distinct(), "leader", "left_semi").select(
+            "leader", "member", F.lit(False).alias("apart"), F.explode(blocks).alias("x"), own.alias("y")
         )
         across = left.unionByName(right).join(sets, "member").groupBy("leader", "x", "y")
-        links = links.unionByName(across.applyInPandas(_compare_blocks(percent), "a long, b long"))
+        links = links.unionByName(across.applyInPandas(_compare_blocks(width, percent), "a long, b long"))
     roots = connected_components(links, scratch)
     placed = scratch.keep(
         described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     )
     named = scratch.keep(placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    scratch.drop(described, members, counts, texts, sets, found, roots)
+    scratch.drop(described, members, counts, dealt, texts, sets, found, roots)
     return placed.join(named, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
