@@ -7,7 +7,7 @@ import pytest
 
 from thermostream.llm.components import connected_components
 from thermostream.llm.scratch import Scratch
-from thermostream.llm.shingle_join import part_keys, similar_groups
+from thermostream.llm.shingle_join import maybe_similar, part_keys, similar_groups, sketch
 from thermostream.llm.signature_tree import SignatureTree, Threshold
 from thermostream.llm.words import shingles, word_hashes
 
@@ -90,6 +90,40 @@ def test_compared_sets_take_no_more_room_than_their_texts(spark, prose, monkeypa
     assert 0 < sum(sizes) <= sum(len(text) for _, text in rows)
 
 
+def test_texts_that_only_share_a_passage_are_not_fetched(spark, prose, monkeypatch):
+    passage = prose(60, 1)
+    texts = [passage + " " + prose(90, 100 + n) for n in range(150)]
+    texts += [texts[n] + " end" for n in range(3)]
+    kept, keep = {}, Scratch.keep
+
+    def measured(self, frame):
+        table = keep(self, frame)
+        for column in {"items", "keys"} & set(table.columns):
+            size = "size(keys)" if column == "keys" else "1"
+            kept.setdefault(column, []).append(table.where(f"{column} is not null").selectExpr(f"sum({size})").first()[0])
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", measured)
+    monkeypatch.setattr("thermostream.llm.shingle_join.SKETCH_BLOCK", 40)
+    rows = list(enumerate(texts))
+    out = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {tuple(row) for row in out.collect()} == brute_groups(rows, 4, 85)
+    assert kept["items"] == [6]
+    assert max(kept["keys"]) < 0.4 * sum(kept["keys"])
+
+
+def test_sketches_rule_out_no_similar_set():
+    chance, threshold = np.random.default_rng(7), Threshold(80)
+    for size in [1, 5, 63, 64, 65, 70, 300, 513, 2000]:
+        items = np.unique(chance.integers(0, 1 << 63, size, dtype=np.uint64))
+        smaller = items[: -(-size * 80 // 100)]
+        other = np.unique(chance.integers(0, 1 << 63, size, dtype=np.uint64))
+        sets = [items, smaller, other]
+        found = maybe_similar(np.array([len(each) for each in sets]), [sketch(each) for each in sets], threshold)
+        assert found[:2].all()
+        assert size < 63 or not found[2]
+
+
 def test_similar_sets_share_a_part():
     chance, threshold = np.random.default_rng(5), Threshold(85)
     for size in [7, 8, 9, 13, 40, 41, 250, 3000]:

@@ -8,6 +8,8 @@ are laid out by Spark, the lower ones inside tasks:
   ones.  Two similar sets differ in at most d items, so when the items are dealt to more than d
   parts, at least one part is equal in both.  The second level is such a part.  Each set is
   below one node for every part, and each node names its smallest set as its leader.
+* Sketches, a bit for each item or so, tell which members can't be similar to any other of
+  their leader's; their texts aren't fetched.
 * The members that share a leader are compared by a signature tree (see ``signature_tree``).
   A leader with many members has them dealt to several trees, each with the leader in it.
   Members that the leader's group did not reach are then compared with all others, block by block.
@@ -32,7 +34,9 @@ from thermostream.llm.words import mix, shingles, word_hashes
 TREE_MEMBERS = 64
 BLOCK_MEMBERS = 512
 LEVEL_SEEDS = 8
-KEY_PORTIONS = 2
+KEY_PORTIONS = 3
+SKETCH_BLOCK = 4096
+SKETCHES_TOGETHER = 20_000
 
 
 @lru_cache
@@ -83,23 +87,53 @@ def set_id(items: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(items), keepdims=True) + np.uint64(len(items))).view(np.int64)[0])
 
 
-def _describe(width: int, percent: int):
+def sketch(items: np.ndarray) -> np.ndarray:
+    """Whether an odd number of items falls on each bit; there are as many bits as items, or up to twice as many.
+
+    Sets differ in at least as many items as their sketches differ in bits.
+    """
+    bits = 1 << max(6, (len(items) - 1).bit_length())
+    places = (items & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool)).view(np.uint64)
+
+
+def maybe_similar(sizes: np.ndarray, sketches: list[np.ndarray], threshold: Threshold) -> np.ndarray:
+    """For each set, whether its sketch allows that another of the sets is similar to it."""
+    lengths = np.array([len(each) for each in sketches])
+    found = np.zeros(len(sizes), dtype=bool)
+    for length in np.unique(lengths):
+        own, others = np.flatnonzero(lengths == length), np.flatnonzero(lengths >= length)
+        # Longer sketches are folded: what fell on bits that become one is added up.
+        folded = np.stack([np.bitwise_xor.reduce(sketches[place].reshape(-1, length), axis=0) for place in others])
+        for place in own:
+            differences = np.bitwise_count(folded ^ sketches[place]).sum(axis=1, dtype=np.int64)
+            similar = others[(differences <= threshold.most_differences(sizes[place] + sizes[others])) & (others != place)]
+            found[similar] = True
+            found[place] |= len(similar) > 0
+    return found
+
+
+def _describe(width: int, percent: int, portion: int):
     threshold = Threshold(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size, digest and sketch of each text's set, and a portion of its keys; of equal sets, a task gives one keys."""
         seen: set[int] = set()
         for batch in batches:
-            ids, sizes, keys = [], [], []
+            ids, sizes, sketches, keys = [], [], [], []
             for doc_id, words in zip(batch.column(0), word_hashes(batch.column(1).to_pylist())):
                 items = shingles(words, width)
                 ids.append(set_id(items) if len(items) and doc_id.is_valid else None)
                 sizes.append(len(items))
                 new = ids[-1] is not None and ids[-1] not in seen
-                keys.append(part_keys(items, threshold).view(np.int64) if new else None)
+                sketches.append(sketch(items).tobytes() if new else None)
+                own = part_keys(items, threshold) if new else None
+                keys.append(own[own % np.uint64(KEY_PORTIONS) == portion].view(np.int64) if new else None)
                 seen.add(ids[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "sketch", "keys"],
             )
 
     return run
@@ -121,6 +155,23 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["leader", "member"])
 
 
+def _worth_comparing(percent: int):
+    threshold = Threshold(percent)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        """For each group or pair of blocks, the members that another one there may be similar to."""
+        rows = rows.sort_values(["leader", "x", "y"], ignore_index=True)
+        sizes = rows["n_shingles"].to_numpy()
+        sketches = [np.frombuffer(each, np.uint64) for each in rows["sketch"]]
+        begins = np.flatnonzero(~rows.duplicated(["leader", "x", "y"]).to_numpy())
+        left = np.zeros(len(rows), dtype=bool)
+        for begin, end in zip(begins, [*begins[1:], len(rows)]):
+            left[begin:end] = maybe_similar(sizes[begin:end], sketches[begin:end], threshold)
+        return rows.loc[left, ["leader", "member"]]
+
+    return run
+
+
 def _set_texts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A text for each set.  Texts compress, the hashes of their shingles don't."""
@@ -169,6 +220,33 @@ def _compare_blocks(width: int, percent: int):
     return run
 
 
+def _comparable(members: DataFrame, described: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``members`` without the sets that no other set of their group can be similar to.
+
+    The smallest set left in a group becomes its leader.  Large groups are dealt to blocks, and each
+    pair of blocks is looked at.
+    """
+    sketches = described.where("sketch is not null").select(F.col("set_id").alias("member"), "n_shingles", "sketch")
+    blocks = members.groupBy("leader").agg(F.expr(f"count(*) div {SKETCH_BLOCK}").alias("last"))
+    own, other = F.expr("pmod(xxhash64(member), last + 1)"), F.explode(F.expr("sequence(0, last)"))
+    rows = (
+        members.unionByName(blocks.select("leader", F.col("leader").alias("member")))
+        .join(blocks, "leader")
+        .join(sketches.dropDuplicates(["member"]), "member")
+        .select("leader", "member", "n_shingles", "sketch", own.alias("own"), other.alias("other"))
+        .select("leader", "member", "n_shingles", "sketch", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    )
+    parts = F.lit(members.count() // SKETCHES_TOGETHER + 1)
+    part = F.pmod(F.xxhash64("leader", "x", "y"), parts)
+    left = scratch.keep(rows.groupBy(part).applyInPandas(_worth_comparing(percent), "leader long, member long").distinct())
+    first = left.groupBy("leader").agg(F.min("member").alias("first"))
+    found = scratch.keep(
+        left.join(first, "leader").where("member <> first").select(F.col("first").alias("leader"), "member").distinct()
+    )
+    scratch.drop(left)
+    return found
+
+
 def _widest_groups(members: DataFrame) -> DataFrame:
     """``members`` without the groups that lie in a smaller leader's group, leader included.
 
@@ -203,29 +281,31 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     table gives an empty one.  Rows with a null ``doc_id`` are linked with nothing and get a null group.
     """
     scratch = Scratch(docs.sparkSession, "shingle-join")
-    keyed = scratch.keep(
-        docs.select("doc_id", "text").mapInArrow(
-            frugal(_describe(width, percent)), "doc_id long, n_shingles long, set_id long, keys array<long>"
+    # Keys take more room than the texts, so only a portion of them is made, stored and shuffled at a time.
+    led = []
+    for portion in range(KEY_PORTIONS):
+        keyed = scratch.keep(
+            docs.select("doc_id", "text").mapInArrow(
+                frugal(_describe(width, percent, portion)),
+                "doc_id long, n_shingles long, set_id long, sketch binary, keys array<long>",
+            )
         )
-    )
-    # Shuffled keys take more room than the texts, so only a portion of them is shuffled at a time.
-    keys = keyed.select(F.explode("keys").alias("key"), "set_id")
-    led = [
-        scratch.keep(
-            keys.where(F.pmod("key", F.lit(KEY_PORTIONS)) == portion)
-            .repartition("key")
-            .sortWithinPartitions("key", "set_id")
-            .mapInArrow(frugal(_leaders), "leader long, member long")
-            .distinct()
+        led.append(
+            scratch.keep(
+                keyed.select(F.explode("keys").alias("key"), "set_id")
+                .repartition("key")
+                .sortWithinPartitions("key", "set_id")
+                .mapInArrow(frugal(_leaders), "leader long, member long")
+                .distinct()
+            )
         )
-        for portion in range(KEY_PORTIONS)
-    ]
-    # The keys take as much room as the texts, so they go before the texts come.
-    described = scratch.keep(keyed.drop("keys"))
-    scratch.drop(keyed)
+        if not portion:
+            described = scratch.keep(keyed.drop("keys"))
+        scratch.drop(keyed)
     led_by = scratch.keep(reduce(DataFrame.unionByName, led).distinct())
-    members = scratch.keep(_widest_groups(led_by))
-    scratch.drop(led_by, *led)
+    comparable = _comparable(led_by, described, percent, scratch)
+    members = scratch.keep(_widest_groups(comparable))
+    scratch.drop(led_by, comparable, *led)
     counts = scratch.keep(
         members.groupBy("leader").agg(F.ceil((F.count("*") + 1) / F.lit(TREE_MEMBERS)).cast("int").alias("trees"))
     )
